@@ -49,15 +49,18 @@ def tokens(clean) -> Column:
 
 
 def ngrams(toks, n: int) -> Column:
-    """Runs of ``n`` adjacent tokens joined by one space (empty if too few)."""
+    """Runs of ``n`` adjacent tokens joined by one space (empty if too few).
+
+    Built from shifted slices zipped together, so the token array is only
+    referenced outside the lambdas and is computed once per row."""
     t = _col(toks)
     if n == 1:
         return t
-    size = F.size(t)
-    grams = F.transform(
-        F.sequence(F.lit(1), size - n + 1), lambda i: F.array_join(F.slice(t, i, n), " ")
-    )
-    return F.when(size >= n, grams).otherwise(F.array().cast("array<string>"))
+    count = F.greatest(F.size(t) - (n - 1), F.lit(0))
+    grams = F.slice(t, 1, count)
+    for k in range(2, n + 1):
+        grams = F.zip_with(grams, F.slice(t, k, count), lambda a, b: F.concat(a, F.lit(" "), b))
+    return grams
 
 
 def terms(clean, max_n: int = 2) -> Column:
