@@ -23,8 +23,8 @@ from revlens.functions.hashing import is_test_flag
 from revlens.operators.sampling import mark_test_rows
 from revlens.operators.tfidf import (fit_vocabulary, select_vocabulary, term_counts, term_statistics,
                                      tfidf_long)
-from revlens.plans.request_jobs import current_texts_of, unknown_words
-from revlens.plans.text_jobs import REVIEW_COLUMNS, SEED, label_column
+from revlens.plans.request_jobs import CURRENT_TEXTS_CTE, current_texts_of, unknown_words
+from revlens.plans.text_jobs import LABEL_SQL, REVIEW_COLUMNS, SEED, clean_sql, label_column
 from revlens.session import work_dir
 from revlens.sources.tables import read_table
 
@@ -52,6 +52,89 @@ def predict_texts(spark: SparkSession, base: str) -> DataFrame:
     return current_texts_of(spark, base).where(F.col("endpoint") == rq.PREDICT)
 
 
+# -- the same results in plain SQL (DuckDB dialect), for the tests -----------------------
+def _terms_sql(source: str, key: str) -> str:
+    """Words of two or more letters and adjacent pairs of them, per ``key`` of ``source``."""
+    return f"""
+{source}_tok AS (SELECT {key}, regexp_extract_all(clean, '[a-z]{{2,}}') AS t FROM {source}),
+{source}_terms AS (
+  SELECT {key}, unnest(t) AS term FROM {source}_tok
+  UNION ALL
+  SELECT {key}, unnest(list_transform(range(1, len(t)), lambda i: t[i] || ' ' || t[i + 1])) AS term
+  FROM {source}_tok)"""
+
+
+VOCABULARY_CTE = f"""
+corpus AS (SELECT row_number() OVER () AS doc, {LABEL_SQL} AS label, {clean_sql('text')} AS clean
+           FROM reviews WHERE text IS NOT NULL AND sentiment IN (1, 2)),
+{_terms_sql('corpus', 'doc')},
+stats AS (SELECT term, count(*) AS tf, count(DISTINCT doc) AS df FROM corpus_terms GROUP BY term),
+n_docs AS (SELECT count(*) AS n FROM corpus),
+vocab AS (SELECT term, (row_number() OVER (ORDER BY tf DESC, term) - 1)::INTEGER AS index, tf, df,
+                 ln((1 + n) / (1 + df)) + 1 AS idf
+          FROM stats, n_docs QUALIFY index < {MAX_FEATURES})"""
+
+PREDICT_TERMS_CTE = f"""
+{CURRENT_TEXTS_CTE},
+predict AS (SELECT request_id, {clean_sql('text')} AS clean FROM current_texts WHERE endpoint = '/predict'),
+{_terms_sql('predict', 'request_id')},
+predict_counts AS (SELECT request_id, term, count(*) AS count FROM predict_terms GROUP BY request_id, term)"""
+
+FIT_REVIEW_VOCABULARY_SQL = f"WITH {VOCABULARY_CTE} SELECT term, index, tf, df, idf FROM vocab"
+
+REQUEST_TERM_COUNTS_SQL = f"WITH {PREDICT_TERMS_CTE} SELECT request_id, term, count FROM predict_counts"
+
+REQUEST_TFIDF_WEIGHTS_SQL = f"""
+WITH {VOCABULARY_CTE}, {PREDICT_TERMS_CTE},
+raw AS (SELECT request_id, p.term, count * idf AS raw FROM predict_counts p JOIN vocab v ON p.term = v.term)
+SELECT request_id, term, raw / sqrt(sum(raw * raw) OVER (PARTITION BY request_id)) AS weight FROM raw"""
+
+UNKNOWN_REQUEST_WORDS_SQL = f"""
+WITH {VOCABULARY_CTE}, {CURRENT_TEXTS_CTE},
+w AS (SELECT unnest(regexp_extract_all({clean_sql('text')}, '[a-z]+')) AS word FROM current_texts)
+SELECT word, count(*) AS n_occurrences FROM w WHERE word NOT IN (SELECT term FROM vocab) GROUP BY word"""
+
+VOCABULARY_DRIFT_SQL = f"""
+WITH {VOCABULARY_CTE}, {CURRENT_TEXTS_CTE},
+w AS (SELECT DISTINCT unnest(regexp_extract_all({clean_sql('text')}, '[a-z]+')) AS word FROM current_texts),
+m AS (SELECT word, word NOT IN (SELECT term FROM vocab) AS unknown FROM w),
+c AS (SELECT count(*) AS n_words, count(*) FILTER (WHERE unknown) AS n_unknown FROM m),
+p AS (SELECT n_words, n_unknown,
+             CASE WHEN n_words > 0 THEN floor((n_unknown * 2000 + n_words) / (2 * n_words)) / 10.0 ELSE 0.0 END AS pct
+      FROM c)
+SELECT n_words, n_unknown, pct,
+       CASE WHEN pct > 50 THEN 'alert' WHEN pct > 35 THEN 'warning' ELSE 'ok' END AS status,
+       (SELECT count(*) FROM vocab) AS vocabulary_size,
+       coalesce((SELECT list(word ORDER BY word) FROM (SELECT word FROM m WHERE unknown ORDER BY word LIMIT 10)),
+                []::VARCHAR[]) AS examples
+FROM p"""
+
+NAIVE_BAYES_SENTIMENT_SQL = f"""
+WITH {VOCABULARY_CTE}, {PREDICT_TERMS_CTE},
+train_counts AS (SELECT doc, term, count(*) AS count FROM corpus_terms GROUP BY doc, term),
+train_raw AS (SELECT doc, t.term, count * idf AS raw FROM train_counts t JOIN vocab v ON t.term = v.term),
+train_w AS (SELECT doc, term, raw / sqrt(sum(raw * raw) OVER (PARTITION BY doc)) AS w FROM train_raw),
+class_w AS (SELECT term, sum(w) FILTER (WHERE label = 'negative') AS w_neg, sum(w) FILTER (WHERE label = 'positive') AS w_pos
+            FROM train_w JOIN corpus USING (doc) GROUP BY term),
+totals AS (SELECT sum(coalesce(w_neg, 0)) AS t_neg, sum(coalesce(w_pos, 0)) AS t_pos FROM class_w),
+v_size AS (SELECT count(*) AS v FROM vocab),
+theta AS (SELECT v.term, ln((coalesce(w_neg, 0) + 1) / (t_neg + v_size.v)) AS l_neg,
+                 ln((coalesce(w_pos, 0) + 1) / (t_pos + v_size.v)) AS l_pos
+          FROM vocab v LEFT JOIN class_w c ON v.term = c.term, totals, v_size),
+priors AS (SELECT ln(count(*) FILTER (WHERE label = 'negative') / count(*)) AS p_neg,
+                  ln(count(*) FILTER (WHERE label = 'positive') / count(*)) AS p_pos FROM corpus),
+req_raw AS (SELECT request_id, p.term, count * idf AS raw FROM predict_counts p JOIN vocab v ON p.term = v.term),
+req_w AS (SELECT request_id, term, raw / sqrt(sum(raw * raw) OVER (PARTITION BY request_id)) AS w FROM req_raw),
+sums AS (SELECT request_id, sum(w * l_neg) AS s_neg, sum(w * l_pos) AS s_pos FROM req_w JOIN theta USING (term)
+         GROUP BY request_id),
+scored AS (SELECT r.request_id,
+                  1 / (1 + exp((coalesce(s_neg, 0) + p_neg) - (coalesce(s_pos, 0) + p_pos))) AS p_positive
+           FROM (SELECT DISTINCT request_id FROM predict) r LEFT JOIN sums USING (request_id), priors)
+SELECT request_id, p_positive, CASE WHEN p_positive > 0.5 THEN 'positive' ELSE 'negative' END AS sentiment,
+       round(greatest(p_positive, 1 - p_positive), 4) AS confidence
+FROM scored"""
+
+
 # -- vocabulary and features ------------------------------------------------------------
 def fit_review_vocabulary(spark: SparkSession, base: str) -> DataFrame:
     """The 10,000 most frequent words and word pairs of all labelled reviews, with idf."""
