@@ -47,3 +47,27 @@ def top_words(df: DataFrame, clean_col: str, by: str, k: int = 100) -> DataFrame
         .where(F.col("rank") <= k)
         .select(by, F.col("rank").cast("int").alias("rank"), "word", "n")
     )
+
+
+def fold_plurals(counts: DataFrame, by: str) -> DataFrame:
+    """Merge the count of a word ending in ``s`` (not ``ss``) into its singular when the
+    singular also occurs in the same group.  One join of the counts with themselves."""
+    word = F.col("word")
+    plural = word.endswith("s") & ~word.endswith("ss") & (F.length(word) > 1)
+    singulars = counts.select(F.col(by).alias("_g"), F.col("word").alias("_single"))
+    cand = counts.withColumn("_single_of", F.when(plural, F.expr("substring(word, 1, length(word) - 1)")))
+    joined = cand.join(singulars, F.col(by).eqNullSafe(F.col("_g")) & (F.col("_single_of") == F.col("_single")),
+                       "left")
+    folded = joined.select(by, F.coalesce(F.col("_single"), F.col("word")).alias("word"), "n")
+    return folded.groupBy(by, "word").agg(F.sum("n").alias("n"))
+
+
+def cloud_weights(df: DataFrame, clean_col: str, by: str, max_words: int = 100) -> DataFrame:
+    """Word-cloud weights per group: plural forms folded into singulars, the
+    ``max_words`` most frequent words (ties by word), each weighted by its count over
+    the group's largest count."""
+    counts = fold_plurals(word_counts(df, clean_col, [by]), by)
+    ranked = counts.withColumn("rank", F.row_number().over(Window.partitionBy(by).orderBy(F.desc("n"), "word")))
+    top = ranked.where(F.col("rank") <= max_words)
+    return top.select(by, F.col("rank").cast("int").alias("rank"), "word", "n",
+                      (F.col("n") / F.max("n").over(Window.partitionBy(by))).alias("weight"))

@@ -90,6 +90,12 @@ def top_words_by_label(spark: SparkSession, base: str) -> DataFrame:
     return wd.top_words(labelled_reviews(read_table(spark, base, "reviews")), "clean", "label", 100)
 
 
+def word_cloud_frequencies(spark: SparkSession, base: str) -> DataFrame:
+    """Per sentiment class, the weights a word cloud of the cleaned reviews is drawn from:
+    100 words, plurals folded into singulars, weight = count / the class's top count."""
+    return wd.cloud_weights(labelled_reviews(read_table(spark, base, "reviews")), "clean", "label", 100)
+
+
 MEAN_CLEAN_LENGTH_BY_LABEL_SQL = f"""
 SELECT {LABEL_SQL} AS label, count(*) AS n, avg(length({clean_sql('text')})) AS mean_length
 FROM reviews WHERE text IS NOT NULL AND sentiment IN (1, 2) GROUP BY 1"""

@@ -54,3 +54,13 @@ def test_terms_and_ngrams(spark):
     assert rows[0]["b"] == ["good", "value", "good value"]
     assert rows[1]["b"] == [] and rows[2]["b"] == []
     assert rows[3]["g3"] == ["one two three", "two three four"]
+
+
+def test_word_cloud_weights_fold_plurals(spark):
+    from revlens.operators.words import cloud_weights
+    df = spark.createDataFrame([("p", "cat cats cats dog glass glasses bus"), ("n", "cats")], "label STRING, clean STRING")
+    got = {(r["label"], r["word"]): (r["n"], r["weight"]) for r in cloud_weights(df, "clean", "label").collect()}
+    assert got[("p", "cat")] == (3, 1.0)
+    assert ("p", "cats") not in got
+    assert got[("p", "glass")] == (1, 1 / 3) and got[("p", "glasses")] == (1, 1 / 3)
+    assert got[("n", "cats")] == (1, 1.0)
