@@ -133,7 +133,7 @@ def _local(df: DataFrame) -> DataFrame:
 
 def fit_linear_classifier(rows: DataFrame, vocabulary: DataFrame, kind: str = "logistic_regression",
                           C: float = 1.0, max_n: int = 2, keep_tags: bool = False,
-                          max_iter: int = 500, tol: float = 1e-7) -> TextClassifier:
+                          max_iter: int = 500, tol: float = 1e-5) -> TextClassifier:
     """L2 logistic regression (intercept not penalised) or squared-hinge linear SVM
     (intercept penalised like a weight) on sparse rows."""
     dim = vocabulary.count()

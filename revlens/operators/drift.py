@@ -54,6 +54,9 @@ def vocabulary_drift(current: DataFrame, vocabulary: DataFrame, text_col: str =
     by = by or []
     vocab = vocabulary.select(F.col("term").alias("word"), F.lit(True).alias("_known"))
     marked = distinct_words(current, text_col, by).join(F.broadcast(vocab), "word", "left")
+    if not by and n_examples:
+        # counted and searched for examples: computed once
+        marked = marked.persist()
     unknown = F.col("_known").isNull()
     aggs = [F.count(F.lit(1)).alias("n_words"), F.count_if(unknown).alias("n_unknown")]
     agg = marked.groupBy(*by).agg(*aggs)
@@ -77,19 +80,23 @@ def unknown_examples(marked: DataFrame, n: int) -> DataFrame:
 
 
 def prediction_mix(scored: DataFrame, label_col: str = "sentiment", by: list[str] | None = None,
-                   alert: float = 90.0, warning: float = 70.0, symmetric: bool = False) -> DataFrame:
-    """Shares of positive and negative predictions (unrounded, in %) and a status.
-    With no rows both shares are 0 and the status ok."""
+                   alert: float = 90.0, warning: float = 70.0, symmetric: bool = False,
+                   extra: dict | None = None) -> DataFrame:
+    """Shares of positive and negative predictions (unrounded, in %) and a status, plus
+    any ``extra`` aggregates computed in the same pass.  With no rows both shares are 0
+    and the status ok."""
     by = by or []
+    extra = extra or {}
     agg = scored.groupBy(*by).agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col(label_col) == "positive").alias("_pos"),
         F.count_if(F.col(label_col) == "negative").alias("_neg"),
+        *[e.alias(name) for name, e in extra.items()],
     )
     pos = F.when(F.col("n") > 0, F.col("_pos") * 100.0 / F.col("n")).otherwise(F.lit(0.0))
     neg = F.when(F.col("n") > 0, F.col("_neg") * 100.0 / F.col("n")).otherwise(F.lit(0.0))
     return agg.select(*by, F.col("n").cast("long").alias("n"), pos.alias("pct_positive"),
-                      neg.alias("pct_negative"),
+                      neg.alias("pct_negative"), *extra.keys(),
                       st.prediction_status(pos, neg, alert, warning, symmetric).alias("status"))
 
 

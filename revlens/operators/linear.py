@@ -54,7 +54,7 @@ def margins(weights: np.ndarray, intercept: float, idx_col, val_col) -> np.ndarr
     return np.bincount(rows, weights=weights[flat_idx] * flat_val, minlength=len(lengths)) + intercept
 
 
-def _partial_gradient_fn(bc, loss: str, dim: int):
+def _partial_gradient_fn(bc, loss: str, dim: int, dense: bool = False):
     """The per-partition loss and gradient function.  It is self-contained (NumPy
     only) so that it ships to Python workers by value."""
     def run(batches):
@@ -90,6 +90,9 @@ def _partial_gradient_fn(bc, loss: str, dim: int):
             gb += float(dm.sum())
             if len(flat_idx):
                 grad += np.bincount(flat_idx, weights=dm[rows] * flat_val, minlength=dim)
+        if dense:
+            yield pd.DataFrame({"blob": [np.concatenate([grad, [gb, total]]).tobytes()]})
+            return
         nz = np.nonzero(grad)[0]
         keys = np.concatenate([nz, np.array([dim, dim + 1])]).astype(np.int64)
         vals = np.concatenate([grad[nz], np.array([gb, total])])
@@ -97,6 +100,12 @@ def _partial_gradient_fn(bc, loss: str, dim: int):
     return run
 
 
+# With at most this many partitions, each partition's gradient goes straight to the
+# driver (one stage per step); with more, partial gradients are summed by a keyed
+# aggregation first, so the driver receives one vector whatever the partition count.
+DIRECT_REDUCE_PARTITIONS = 64
+
+
 @dataclass
 class LinearModel:
     weights: np.ndarray
@@ -107,24 +116,30 @@ class LinearModel:
 
 
 def fit_linear(train: DataFrame, dim: int, loss: str = "logistic", C: float = 1.0,
-               penalize_intercept: bool = False, max_iter: int = 500, tol: float = 1e-6,
-               history: int = 10) -> LinearModel:
+               penalize_intercept: bool = False, max_iter: int = 500, tol: float = 1e-5,
+               history: int = 30) -> LinearModel:
     """Fit ``w`` (length ``dim``) and ``b`` on rows ``(y, idx, val)`` with y in {-1, +1}."""
     if loss not in LOSSES:
         raise ValueError(f"loss must be one of {LOSSES}")
     data = train.select(F.col("y").cast("double").alias("y"), "idx", "val").persist(StorageLevel.MEMORY_AND_DISK)
     sc = train.sparkSession.sparkContext
 
+    direct = data.rdd.getNumPartitions() <= DIRECT_REDUCE_PARTITIONS
+
     def evaluate(theta: np.ndarray):
         bc = sc.broadcast(theta)
+        g = np.zeros(dim + 2)
         try:
-            parts = data.mapInPandas(_partial_gradient_fn(bc, loss, dim), "k LONG, g DOUBLE")
-            sums = parts.groupBy("k").agg(F.sum("g").alias("g")).collect()
+            if direct:
+                blobs = data.mapInPandas(_partial_gradient_fn(bc, loss, dim, dense=True), "blob BINARY").collect()
+                for r in blobs:
+                    g += np.frombuffer(r["blob"], dtype=np.float64)
+            else:
+                parts = data.mapInPandas(_partial_gradient_fn(bc, loss, dim), "k LONG, g DOUBLE")
+                for r in parts.groupBy("k").agg(F.sum("g").alias("g")).collect():
+                    g[r["k"]] = r["g"]
         finally:
             bc.unpersist()
-        g = np.zeros(dim + 2)
-        for r in sums:
-            g[r["k"]] = r["g"]
         w, b = theta[:dim], theta[dim]
         f = C * g[dim + 1] + 0.5 * float(w @ w) + (0.5 * b * b if penalize_intercept else 0.0)
         grad = np.empty(dim + 1)

@@ -26,7 +26,7 @@ from revlens.operators.tfidf import (fit_vocabulary, select_vocabulary, term_cou
 from revlens.plans.request_jobs import CURRENT_TEXTS_CTE, current_texts_of, unknown_words
 from revlens.plans.text_jobs import LABEL_SQL, REVIEW_COLUMNS, SEED, clean_sql, label_column
 from revlens.session import work_dir
-from revlens.sources.tables import read_table
+from revlens.sources.tables import read_table, spread
 
 MAX_FEATURES = 10_000
 COMPARE_FEATURES = 5_000
@@ -40,7 +40,7 @@ def review_corpus(spark: SparkSession, base: str, max_n: int = MAX_N) -> DataFra
     the repeatable ``is_test`` flag and a row key ``doc``."""
     reviews = read_table(spark, base, "reviews")
     flagged = mark_test_rows(reviews, SEED, REVIEW_COLUMNS)
-    rows = flagged.where(F.col("text").isNotNull() & F.col("sentiment").isin(1, 2))
+    rows = spread(flagged.where(F.col("text").isNotNull() & F.col("sentiment").isin(1, 2)))
     return (rows.withColumn("label", label_column())
             .withColumn("clean", clean_text("text"))
             .withColumn("terms", terms_expr("clean", max_n))
@@ -136,9 +136,18 @@ FROM scored"""
 
 
 # -- vocabulary and features ------------------------------------------------------------
+_VOCABULARIES: dict[tuple[str, str], DataFrame] = {}
+
+
 def fit_review_vocabulary(spark: SparkSession, base: str) -> DataFrame:
-    """The 10,000 most frequent words and word pairs of all labelled reviews, with idf."""
-    return fit_vocabulary(review_corpus(spark, base), MAX_FEATURES)
+    """The 10,000 most frequent words and word pairs of all labelled reviews, with idf.
+    Fitted once per table folder and session; the result is a small local table."""
+    key = (spark.sparkContext.applicationId, base)
+    if key not in _VOCABULARIES:
+        corpus = review_corpus(spark, base).persist(StorageLevel.MEMORY_AND_DISK)
+        _VOCABULARIES[key] = fit_vocabulary(corpus, MAX_FEATURES)
+        corpus.unpersist()
+    return _VOCABULARIES[key]
 
 
 def request_term_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -166,9 +175,8 @@ def vocabulary_drift(spark: SparkSession, base: str) -> DataFrame:
 
 # -- classifiers on all labelled reviews -------------------------------------------------
 def _full_training(spark: SparkSession, base: str):
-    corpus = review_corpus(spark, base)
-    vocab = fit_vocabulary(corpus, MAX_FEATURES)
-    rows = clf.training_rows(corpus, vocab, "doc").persist(StorageLevel.MEMORY_AND_DISK)
+    vocab = fit_review_vocabulary(spark, base)
+    rows = clf.training_rows(review_corpus(spark, base), vocab, "doc").persist(StorageLevel.MEMORY_AND_DISK)
     return vocab, rows
 
 
@@ -322,11 +330,9 @@ def confidence_drift(spark: SparkSession, base: str) -> DataFrame:
 
 def client_prediction_mix(spark: SparkSession, base: str) -> DataFrame:
     """Prediction mix and mean confidence per calling client (null is a client)."""
-    scored = scored_current(spark, base)
-    mix = drift.prediction_mix(scored, by=["client_id"])
-    conf = scored.groupBy("client_id").agg(F.avg("confidence").alias("mean_confidence"))
-    return mix.join(conf, mix["client_id"].eqNullSafe(conf["client_id"])).select(
-        mix["client_id"], F.col("n").alias("n_texts"), "pct_positive", "mean_confidence", "status")
+    mix = drift.prediction_mix(scored_current(spark, base), by=["client_id"],
+                               extra={"mean_confidence": F.avg("confidence")})
+    return mix.select("client_id", F.col("n").alias("n_texts"), "pct_positive", "mean_confidence", "status")
 
 
 def score_batch_requests(spark: SparkSession, base: str) -> DataFrame:

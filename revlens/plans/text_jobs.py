@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from revlens.functions.text import clean_text
 from revlens.operators import words as wd
 from revlens.operators.sampling import mark_test_rows, sample_rows
-from revlens.sources.tables import read_table
+from revlens.sources.tables import read_table, spread
 
 SEED = 42
 REVIEW_COLUMNS = ["sentiment", "title", "text"]
@@ -39,7 +39,7 @@ LABEL_SQL = "CASE sentiment WHEN 1 THEN 'negative' WHEN 2 THEN 'positive' END"
 
 def labelled_reviews(reviews: DataFrame) -> DataFrame:
     """Reviews with a text and a label of 1 or 2, with ``label`` and ``clean``."""
-    return (reviews.where(F.col("text").isNotNull() & F.col("sentiment").isin(1, 2))
+    return (spread(reviews.where(F.col("text").isNotNull() & F.col("sentiment").isin(1, 2)))
             .withColumn("label", label_column())
             .withColumn("clean", clean_text("text")))
 
@@ -51,17 +51,17 @@ CLEAN_DOCUMENTS_SQL = f"SELECT doc_id, {clean_sql('text')} AS clean FROM documen
 
 def clean_review_texts(spark: SparkSession, base: str) -> DataFrame:
     """Every review with its cleaned text."""
-    return read_table(spark, base, "reviews").withColumn("clean", clean_text("text"))
+    return spread(read_table(spark, base, "reviews")).withColumn("clean", clean_text("text"))
 
 
 def clean_texts_keep_tags(spark: SparkSession, base: str) -> DataFrame:
     """Every review cleaned so that mention and hashtag words survive."""
-    return read_table(spark, base, "reviews").withColumn("clean", clean_text("text", keep_tags=True))
+    return spread(read_table(spark, base, "reviews")).withColumn("clean", clean_text("text", keep_tags=True))
 
 
 def clean_documents(spark: SparkSession, base: str) -> DataFrame:
     """The review cleaning applied to the shared multilingual documents."""
-    return read_table(spark, base, "documents").select("doc_id", clean_text("text").alias("clean"))
+    return spread(read_table(spark, base, "documents")).select("doc_id", clean_text("text").alias("clean"))
 
 
 DISTINCT_REVIEW_WORDS_SQL = f"""
@@ -72,7 +72,7 @@ SELECT word, count(*) AS n_occurrences, count(DISTINCT rid) AS n_reviews FROM w
 
 def distinct_review_words(spark: SparkSession, base: str) -> DataFrame:
     """Each distinct cleaned word with total occurrences and reviews containing it."""
-    reviews = read_table(spark, base, "reviews").withColumn("clean", clean_text("text"))
+    reviews = spread(read_table(spark, base, "reviews")).withColumn("clean", clean_text("text"))
     return wd.word_occurrences(reviews, "clean")
 
 

@@ -29,3 +29,13 @@ def register_views(spark: SparkSession, base: str, *names: str) -> None:
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write ``df`` as Parquet; ``overwrite`` replaces earlier content, ``append`` adds."""
     df.write.mode(mode).parquet(path)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when its scan yields fewer partitions
+    (a table stored as one large row group); heavy per-row work then runs in parallel.
+    A table read from many files is left as it is."""
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
