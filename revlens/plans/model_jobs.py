@@ -449,7 +449,7 @@ def compare_tfidf_settings(spark: SparkSession, base: str) -> DataFrame:
 def english_document_classifier(spark: SparkSession, base: str) -> DataFrame:
     """The sentiment-style classifier trained on shared documents with the stand-in
     target 'written in English'; hold-out size and quality."""
-    docs = read_table(spark, base, "documents").where(F.col("lang").isNotNull() & F.col("text").isNotNull())
+    docs = spread(read_table(spark, base, "documents").where(F.col("lang").isNotNull() & F.col("text").isNotNull()))
     docs = (docs.withColumn("label", F.when(F.col("lang") == "en", "positive").otherwise("negative"))
             .withColumn("clean", clean_text("text"))
             .withColumn("terms", terms_expr("clean", MAX_N))

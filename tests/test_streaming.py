@@ -66,3 +66,20 @@ def test_ingest_stream_equals_batch_parse(spark, sf0001, scratch):
     again = ingest_stream(spark, sf0001, os.path.join(scratch, "store"), os.path.join(scratch, "q"),
                           os.path.join(scratch, "ck"))
     assert _rows(out) == _rows(parse_review_files(spark, sf0001)) == _rows(again)
+
+
+def test_monitor_stream_equals_batch(spark, sf0001, scratch):
+    from revlens.plans.model_jobs import sentiment_model
+    model = sentiment_model(spark, sf0001)
+    ref = mean_length(read_table(spark, sf0001, "reviews"), "text", "m").first()["m"]
+    texts, words_out = os.path.join(scratch, "t"), os.path.join(scratch, "w")
+    mon.run_text_partials(spark, sf0001, texts, os.path.join(scratch, "ck1"), model)
+    mon.run_word_partials(spark, sf0001, model.terms, words_out, os.path.join(scratch, "ck2"))
+    stream = mon.monitor_rows(mon.day_totals(spark, texts), mon.word_totals(spark, words_out), ref)
+    batch = mon.monitor_batch(read_table(spark, sf0001, "score_requests"), model, ref)
+    assert _rows(stream) == _rows(batch)
+    report = os.path.join(scratch, "report")
+    mon.append_finished_days(spark, stream, texts, report)
+    mon.append_finished_days(spark, stream, texts, report)
+    written = spark.read.parquet(report)
+    assert written.count() == written.dropDuplicates(["window_start", "check", "metric"]).count() > 0
