@@ -52,9 +52,12 @@ class TextClassifier:
         keys = list(key_cols)
         carry = [c for c in carry if c not in keys]
         model = F.broadcast(self.terms.select("term", "idf", *self.coef_cols))
-        texts = docs.select(*keys, *carry, terms_expr(clean_text(text_col, self.keep_tags), self.max_n).alias("_t"))
-        parted = texts.repartition(*keys)
-        exploded = parted.select(*keys, *carry, F.explode_outer("_t").alias("term"))
+        # Shuffle the raw texts once on the key; cleaning and term extraction then run
+        # after the exchange, spread over all partitions.
+        parted = docs.select(*keys, *carry, F.col(text_col).alias("_text")).repartition(*keys)
+        texts = parted.select(*keys, *carry,
+                              terms_expr(clean_text("_text", self.keep_tags), self.max_n).alias("_t"))
+        exploded = texts.select(*keys, *carry, F.explode_outer("_t").alias("term"))
         known = exploded.join(model, "term", "left")
         per_term = known.groupBy(*keys, "term").agg(
             *[F.first(c).alias(c) for c in carry],

@@ -19,7 +19,9 @@ def word_occurrences(df: DataFrame, clean_col: str) -> DataFrame:
     The words of each row are sorted in place so the first copy of each word can
     be flagged; one explode and one aggregation (partial, then final) do the rest."""
     sorted_words = F.array_sort(words(clean_col))
-    per_row = df.where(F.col(clean_col).isNotNull()).select(sorted_words.alias("_w"))
+    # A null text yields no words, so no null filter is needed (one that Catalyst would
+    # push below an exchange and evaluate twice).
+    per_row = df.select(sorted_words.alias("_w"))
     flagged = per_row.select(F.inline(F.arrays_zip(F.col("_w").alias("word"),
                                                    first_occurrence_flags(F.col("_w")).alias("first"))))
     return flagged.groupBy("word").agg(
@@ -31,7 +33,7 @@ def word_occurrences(df: DataFrame, clean_col: str) -> DataFrame:
 def word_counts(df: DataFrame, clean_col: str, by: list[str] | None = None) -> DataFrame:
     """Occurrences of each word, optionally per group."""
     by = by or []
-    exploded = df.where(F.col(clean_col).isNotNull()).select(*by, F.explode(words(clean_col)).alias("word"))
+    exploded = df.select(*by, F.explode(words(clean_col)).alias("word"))
     return exploded.groupBy(*by, "word").agg(F.count(F.lit(1)).alias("n"))
 
 
