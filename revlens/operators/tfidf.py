@@ -117,16 +117,18 @@ def sparse_rows(docs: DataFrame, key_cols: Sequence[str], vocabulary: DataFrame,
     counts = known.groupBy(*keys, "index").agg(
         *[F.first(c).alias(c) for c in carry],
         F.count(F.lit(1)).alias("count"), F.first("idf").alias("idf"))
+    raw = F.col("count") * F.col("idf")
     entries = counts.withColumn(
-        "_e", F.when(F.col("index").isNotNull(),
-                     F.struct(F.col("index").alias("i"), (F.col("count") * F.col("idf")).alias("v"))))
+        "_e", F.when(F.col("index").isNotNull(), F.struct(F.col("index").alias("i"), raw.alias("v"))))
+    # The squared norm is an aggregate output, so the lambda below only reads a column.
     per_doc = entries.groupBy(*keys).agg(
         *[F.first(c).alias(c) for c in carry],
         F.array_sort(F.collect_list("_e")).alias("_es"),
+        F.sum(F.when(F.col("index").isNotNull(), raw * raw)).alias("_n2"),
     )
-    norm = F.sqrt(F.aggregate(F.col("_es"), F.lit(0.0), lambda acc, e: acc + e["v"] * e["v"]))
+    per_doc = per_doc.withColumn("_norm", F.sqrt("_n2"))
     return per_doc.select(
         *keys, *carry,
         F.transform("_es", lambda e: e["i"]).alias("idx"),
-        F.transform("_es", lambda e: e["v"] / norm).alias("val"),
+        F.transform("_es", lambda e: e["v"] / F.col("_norm")).alias("val"),
     )
