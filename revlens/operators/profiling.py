@@ -11,7 +11,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DecimalType, DoubleType, FloatType, IntegralType, StringType,
                                StructField, StructType, LongType)
@@ -240,30 +240,22 @@ class PreparedData:
     frame: DataFrame
     features: list[str]
     target: str | None
-    observation: Observation
+    flagged: DataFrame
 
     def removed(self) -> int:
-        """Rows removed by the null filter (runs a count if the frame has not run yet)."""
-        try:
-            m = self.observation.get
-        except Exception:
-            m = None
-        if not m:
-            self.frame.agg(F.count(F.lit(1))).collect()
-            m = self.observation.get
-        return int(m["rows_before"]) - int(m["rows_after"])
+        """Rows removed by the null filter: one aggregation over the flagged rows."""
+        r = self.flagged.agg(F.count(F.lit(1)).alias("before"), F.count_if(F.col("_keep")).alias("after")).first()
+        return int(r["before"]) - int(r["after"])
 
 
 def prepare_ml_data(df: DataFrame, target: str | None = None, drop_cols: Sequence[str] = (),
                     dropna: bool = True) -> PreparedData:
     """Drop columns first (unknown names ignored), then rows with a null in any
-    remaining column.  The removed-row count is observed while the rows stream by."""
+    remaining column; ``removed()`` reports how many rows the filter took out."""
     kept = df.drop(*[c for c in drop_cols if c in df.columns])
     complete = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in kept.columns], F.lit(True))
     keep = complete if dropna else F.lit(True)
-    obs = Observation("prepare_ml_data")
-    flagged = kept.withColumn("_keep", keep).observe(
-        obs, F.count(F.lit(1)).alias("rows_before"), F.count_if(F.col("_keep")).alias("rows_after"))
+    flagged = kept.withColumn("_keep", keep)
     frame = flagged.where("_keep").drop("_keep")
     features = [c for c in frame.columns if c != target]
-    return PreparedData(frame, features, target if target in frame.columns else None, obs)
+    return PreparedData(frame, features, target if target in frame.columns else None, flagged)
