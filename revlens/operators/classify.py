@@ -100,15 +100,15 @@ class TextClassifier:
 
     # -- persistence -------------------------------------------------------------
     def save(self, path: str) -> str:
-        """Write the model table and its scalars below ``path`` (replacing them)."""
+        """Write the model table and its scalars below ``path``, a new folder."""
         spark = self.terms.sparkSession
-        self.terms.write.mode("overwrite").parquet(f"{path}/terms")
+        self.terms.write.mode("errorifexists").parquet(f"{path}/terms")
         meta = {
             "kind": self.kind, "intercept": self.intercept, "log_prior_neg": self.log_prior_neg,
             "log_prior_pos": self.log_prior_pos, "max_n": self.max_n, "keep_tags": self.keep_tags,
             "params": self.params,
         }
-        spark.createDataFrame([(json.dumps(meta),)], "meta STRING").coalesce(1).write.mode("overwrite").json(
+        spark.createDataFrame([(json.dumps(meta),)], "meta STRING").coalesce(1).write.mode("errorifexists").json(
             f"{path}/meta")
         return path
 

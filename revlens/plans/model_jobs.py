@@ -25,7 +25,7 @@ from revlens.operators.tfidf import (fit_vocabulary, select_vocabulary, term_cou
                                      tfidf_long)
 from revlens.plans.request_jobs import CURRENT_TEXTS_CTE, current_texts_of, unknown_words
 from revlens.plans.text_jobs import LABEL_SQL, REVIEW_COLUMNS, SEED, clean_sql, label_column
-from revlens.session import work_dir
+from revlens.session import fresh_dir, work_dir
 from revlens.sources.tables import read_table, spread
 
 MAX_FEATURES = 10_000
@@ -226,7 +226,11 @@ def _digest(text: str) -> str:
 
 
 def model_path(spark: SparkSession, base: str) -> str:
-    return work_dir(spark, "models", "sentiment", _digest(base))
+    """Where this session's sentiment model for ``base`` is saved (training first if needed)."""
+    key = (spark.sparkContext.applicationId, base)
+    if key not in _TRAINED:
+        train_sentiment(spark, base)
+    return _TRAINED[key].path
 
 
 def runs_path(spark: SparkSession) -> str:
@@ -263,7 +267,7 @@ def train_sentiment(spark: SparkSession, base: str, experiment: str = "sentiment
     corpus.unpersist()
     metrics = {"n_train": n.get(False, 0), "n_test": n.get(True, 0), "n_terms": vocab.count(),
                "accuracy": m["accuracy"], "f1": m["f1"]}
-    path = model_path(spark, base)
+    path = fresh_dir(spark, "models", "sentiment", _digest(base))
     model.save(path)
     append_run(spark, experiment, run_name,
                {"model": "logistic_regression", "max_features": max_features, "ngram_range": "1,2",
@@ -378,8 +382,8 @@ def drift_report(spark: SparkSession, base: str, report_path: str | None = None)
     report = parts[0]
     for p in parts[1:]:
         report = report.unionByName(p)
-    path = report_path or work_dir(spark, "reports", "drift_report")
-    report.write.mode("overwrite").parquet(path)
+    path = report_path or fresh_dir(spark, "reports", "drift_report")
+    report.write.mode("errorifexists").parquet(path)
     scored.unpersist()
     current.unpersist()
     return spark.read.parquet(path)

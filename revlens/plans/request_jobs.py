@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from revlens.functions.text import clean_text, words
 from revlens.operators import drift, requests as rq
 from revlens.operators.words import top_words
-from revlens.session import work_dir
+from revlens.session import fresh_dir
 from revlens.sources.tables import read_table, write_table
 
 # The production corpus stated in DuckDB SQL, for the tests.
@@ -50,10 +50,10 @@ FROM r"""
 
 def validate_score_requests(spark: SparkSession, base: str, quarantine_path: str | None = None) -> DataFrame:
     """Each scoring request once, valid or not with the reason; rejected requests are
-    written to a quarantine table (replacing the previous run's)."""
+    written to a new quarantine table."""
     validated = rq.validate_requests(requests_log(spark, base))
-    path = quarantine_path or work_dir(spark, "quarantine", "score_requests")
-    write_table(validated.where(~F.col("valid")), path, mode="overwrite")
+    path = quarantine_path or fresh_dir(spark, "quarantine", "score_requests")
+    write_table(validated.where(~F.col("valid")), path)
     return validated.select("request_id", "endpoint", "valid", "reason", "n_texts")
 
 

@@ -38,5 +38,5 @@ def read_header_csv(spark: SparkSession, path: str, missing: str = "NA") -> Data
 
 
 def write_review_table(df: DataFrame, path: str) -> None:
-    """Replace the review table at ``path`` with ``df``."""
-    df.select("sentiment", "title", "text").write.mode("overwrite").parquet(path)
+    """Write ``df`` as a new review table at ``path`` (a folder that must not exist)."""
+    df.select("sentiment", "title", "text").write.mode("errorifexists").parquet(path)

@@ -26,8 +26,8 @@ def register_views(spark: SparkSession, base: str, *names: str) -> None:
         read_table(spark, base, name).createOrReplaceTempView(name)
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write ``df`` as Parquet; ``overwrite`` replaces earlier content, ``append`` adds."""
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write ``df`` as Parquet into a new folder, or with ``append`` add to a table."""
     df.write.mode(mode).parquet(path)
 
 

@@ -15,7 +15,6 @@ def test_review_csv_round_trip(spark, scratch):
     assert rows == [(2, "café", 'say "hi", ok'), (1, None, "two\nlines"), (1, "NA", "back\\slash\\"), (2, "t", "x")]
     out = os.path.join(scratch, "table")
     write_review_table(df, out)
-    write_review_table(df, out)
     assert sorted(map(str, spark.read.parquet(out).collect())) == sorted(map(str, df.collect()))
 
 
