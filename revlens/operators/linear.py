@@ -26,18 +26,6 @@ from pyspark.sql import functions as F
 LOSSES = ("logistic", "squared_hinge")
 
 
-def _loss_and_dmargin(loss: str, y: np.ndarray, margin: np.ndarray):
-    z = y * margin
-    if loss == "logistic":
-        value = np.logaddexp(0.0, -z)
-        dmargin = -y * np.exp(-np.logaddexp(0.0, z))  # -y * sigmoid(-z)
-    else:
-        viol = np.maximum(0.0, 1.0 - z)
-        value = viol * viol
-        dmargin = -2.0 * y * viol
-    return value, dmargin
-
-
 def _flatten(idx_col, val_col):
     lengths = np.fromiter((len(a) for a in idx_col), dtype=np.int64, count=len(idx_col))
     if lengths.sum() == 0:

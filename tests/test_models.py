@@ -1,6 +1,5 @@
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from revlens.operators import classify as clf
 from revlens.operators.linear import fit_linear

@@ -1,8 +1,6 @@
-import math
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from revlens.operators import profiling as prof
 from revlens.operators.quantiles import exact_quantiles

@@ -1,8 +1,6 @@
 import os
 
 import pyarrow.parquet as pq
-import pytest
-from pyspark.sql import functions as F
 
 from revlens.operators.drift import mean_length
 from revlens.operators.tfidf import fit_vocabulary, with_terms

@@ -1,9 +1,7 @@
-import math
 
 import pytest
 from pyspark.sql import functions as F
 
-from revlens.functions.text import clean_text
 from revlens.operators import drift
 from revlens.operators.classify import binary_metrics
 from revlens.operators.tfidf import fit_vocabulary, tfidf_long, with_terms
