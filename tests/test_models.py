@@ -95,7 +95,7 @@ def test_polarity_and_round_trip(spark, scratch):
     vocab = fit_vocabulary(docs, 10_000)
     rows = clf.training_rows(docs, vocab, "doc")
     model = clf.fit_linear_classifier(rows, vocab, "logistic_regression", 1.0)
-    # the reference inputs of the scoring API
+    # probe texts for the scoring API, made up for the test
     probe = spark.createDataFrame([(1, "This product is absolutely amazing, I love it!"),
                                    (2, "Terrible product, complete waste of money!"),
                                    (3, "Good product"), (4, ""), (5, "zzz qqq")], "id BIGINT, text STRING")
