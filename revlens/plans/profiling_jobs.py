@@ -221,7 +221,11 @@ def anomaly_counts_by_rule(spark: SparkSession, base: str) -> DataFrame:
     counts = None
     for t in tables:
         rules = prof.rules_for(rules_df, t)
-        part = prof.rule_match_counts(read_table(spark, base, t), rules)
+        try:
+            table = read_table(spark, base, t)
+        except Exception:
+            continue  # a rule whose table is not stored matches no row
+        part = prof.rule_match_counts(table, rules)
         counts = part if counts is None else counts.unionByName(part)
     if counts is None:
         return rules_df.select("rule_id", "target_table", "severity", F.lit(0).cast("long").alias("n_matches"))

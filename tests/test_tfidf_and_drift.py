@@ -103,3 +103,10 @@ def test_binary_metrics(spark):
     r = binary_metrics(spark.createDataFrame(rows, "label STRING, sentiment STRING")).first()
     assert (r["tp"], r["fp"], r["fn"], r["tn"]) == (3, 1, 2, 4)
     assert r["accuracy"] == pytest.approx(0.7) and r["f1"] == pytest.approx(0.6667, abs=1e-4)
+
+
+def test_prediction_status_symmetric_option(spark):
+    rows = [("positive",)] * 20 + [("negative",)] * 80
+    df = spark.createDataFrame(rows, "sentiment STRING")
+    assert drift.prediction_mix(df).first()["status"] == "ok"
+    assert drift.prediction_mix(df, symmetric=True).first()["status"] == "warning"
