@@ -186,3 +186,17 @@ def test_ridge_and_lasso_exact(spark):
     for _ in range(50):
         dw = rng.normal(size=d) * 1e-3
         assert objective(lasso.weights + dw, lasso.intercept) >= base - 1e-9
+
+
+def test_tabular_pipeline_round_trip(spark, scratch):
+    from pyspark.ml import PipelineModel
+    from revlens.operators.tabular_stages import tabular_pipeline
+    df = _house_frame(spark, n=200)
+    model = tabular_pipeline(["house_id", "sale_price"], "sale_price").fit(df)
+    model.write().save(scratch + "/pipe")
+    again = PipelineModel.load(scratch + "/pipe")
+    a = {r["house_id"]: r["prediction"] for r in model.transform(df).collect()}
+    b = {r["house_id"]: r["prediction"] for r in again.transform(df).collect()}
+    assert a == b
+    unseen = spark.createDataFrame([(999, None, 2.0, "new", 0.0)], df.schema)
+    assert again.transform(unseen).count() == 1
