@@ -109,6 +109,17 @@ SELECT n_words, n_unknown, pct,
                 []::VARCHAR[]) AS examples
 FROM p"""
 
+CLIENT_VOCABULARY_DRIFT_SQL = f"""
+WITH {VOCABULARY_CTE}, {CURRENT_TEXTS_CTE},
+w AS (SELECT DISTINCT client_id, unnest(regexp_extract_all({clean_sql('text')}, '[a-z]+')) AS word
+      FROM current_texts),
+c AS (SELECT client_id, count(*) AS n_words,
+             count(*) FILTER (WHERE word NOT IN (SELECT term FROM vocab)) AS n_unknown FROM w GROUP BY client_id),
+p AS (SELECT *, floor((n_unknown * 2000 + n_words) / (2 * n_words)) / 10.0 AS pct FROM c)
+SELECT client_id, n_words, n_unknown, pct,
+       CASE WHEN pct > 50 THEN 'alert' WHEN pct > 35 THEN 'warning' ELSE 'ok' END AS status
+FROM p"""
+
 NAIVE_BAYES_SENTIMENT_SQL = f"""
 WITH {VOCABULARY_CTE}, {PREDICT_TERMS_CTE},
 train_counts AS (SELECT doc, term, count(*) AS count FROM corpus_terms GROUP BY doc, term),
@@ -173,6 +184,14 @@ def vocabulary_drift(spark: SparkSession, base: str) -> DataFrame:
     return drift.vocabulary_drift(current_texts_of(spark, base), fit_review_vocabulary(spark, base))
 
 
+def client_vocabulary_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Per calling client (null is a client): distinct cleaned words sent, how many the
+    review vocabulary lacks, their share and the vocabulary status, to find the clients
+    that bring new vocabulary."""
+    return drift.vocabulary_drift(current_texts_of(spark, base), fit_review_vocabulary(spark, base),
+                                  by=["client_id"], n_examples=0)
+
+
 # -- classifiers on all labelled reviews -------------------------------------------------
 def _full_training(spark: SparkSession, base: str):
     vocab = fit_review_vocabulary(spark, base)

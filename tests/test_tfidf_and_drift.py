@@ -110,3 +110,11 @@ def test_prediction_status_symmetric_option(spark):
     df = spark.createDataFrame(rows, "sentiment STRING")
     assert drift.prediction_mix(df).first()["status"] == "ok"
     assert drift.prediction_mix(df, symmetric=True).first()["status"] == "warning"
+
+
+def test_vocabulary_drift_per_group(spark, train_docs):
+    vocab = fit_vocabulary(train_docs, None)
+    cur = spark.createDataFrame([(1, "a good phone"), (1, "good"), (None, "bad value x")], "client_id BIGINT, text STRING")
+    got = {r["client_id"]: (r["n_words"], r["n_unknown"], r["pct"], r["status"])
+           for r in drift.vocabulary_drift(cur, vocab, by=["client_id"], n_examples=0).collect()}
+    assert got == {1: (3, 2, 66.7, "alert"), None: (3, 1, 33.3, "ok")}
