@@ -43,29 +43,34 @@ def margins(weights: np.ndarray, intercept: float, idx_col, val_col) -> np.ndarr
 
 
 def _partial_gradient_fn(bc, loss: str, dim: int, dense: bool = False):
-    """The per-partition loss and gradient function.  It is self-contained (NumPy
-    only) so that it ships to Python workers by value."""
+    """The per-partition loss and gradient over Arrow record batches.  The sparse rows
+    are read as flat value arrays and offsets (no per-row Python objects).  The
+    function is self-contained (NumPy and PyArrow only) so it ships to Python workers
+    by value."""
     def run(batches):
         import numpy as np
-        import pandas as pd
+        import pyarrow as pa
         w_all = bc.value
         w, b = w_all[:dim], w_all[dim]
         grad = np.zeros(dim)
         gb = 0.0
         total = 0.0
-        for pdf in batches:
-            if len(pdf) == 0:
+        for batch in batches:
+            n = batch.num_rows
+            if n == 0:
                 continue
-            idx_col, val_col = pdf["idx"].values, pdf["val"].values
-            lengths = np.fromiter((len(a) for a in idx_col), dtype=np.int64, count=len(idx_col))
-            if lengths.sum():
-                flat_idx = np.concatenate([np.asarray(a, dtype=np.int64) for a in idx_col])
-                flat_val = np.concatenate([np.asarray(a, dtype=np.float64) for a in val_col])
-            else:
-                flat_idx, flat_val = np.zeros(0, dtype=np.int64), np.zeros(0)
-            rows = np.repeat(np.arange(len(pdf)), lengths)
-            m = np.bincount(rows, weights=w[flat_idx] * flat_val, minlength=len(pdf)) + b
-            y = pdf["y"].to_numpy(dtype=np.float64)
+            idx_col = batch.column("idx")
+            val_col = batch.column("val")
+            if idx_col.null_count:
+                idx_col = idx_col.fill_null(pa.scalar([], idx_col.type))
+                val_col = val_col.fill_null(pa.scalar([], val_col.type))
+            offsets = idx_col.offsets.to_numpy()
+            lengths = np.diff(offsets)
+            flat_idx = idx_col.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+            flat_val = val_col.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+            rows = np.repeat(np.arange(n), lengths)
+            m = np.bincount(rows, weights=w[flat_idx] * flat_val, minlength=n) + b
+            y = batch.column("y").to_numpy(zero_copy_only=False).astype(np.float64)
             z = y * m
             if loss == "logistic":
                 value = np.logaddexp(0.0, -z)
@@ -79,12 +84,13 @@ def _partial_gradient_fn(bc, loss: str, dim: int, dense: bool = False):
             if len(flat_idx):
                 grad += np.bincount(flat_idx, weights=dm[rows] * flat_val, minlength=dim)
         if dense:
-            yield pd.DataFrame({"blob": [np.concatenate([grad, [gb, total]]).tobytes()]})
+            blob = np.concatenate([grad, [gb, total]]).tobytes()
+            yield pa.RecordBatch.from_pydict({"blob": [blob]}, schema=pa.schema([("blob", pa.binary())]))
             return
         nz = np.nonzero(grad)[0]
         keys = np.concatenate([nz, np.array([dim, dim + 1])]).astype(np.int64)
         vals = np.concatenate([grad[nz], np.array([gb, total])])
-        yield pd.DataFrame({"k": keys, "g": vals})
+        yield pa.RecordBatch.from_pydict({"k": keys, "g": vals})
     return run
 
 
@@ -119,11 +125,11 @@ def fit_linear(train: DataFrame, dim: int, loss: str = "logistic", C: float = 1.
         g = np.zeros(dim + 2)
         try:
             if direct:
-                blobs = data.mapInPandas(_partial_gradient_fn(bc, loss, dim, dense=True), "blob BINARY").collect()
+                blobs = data.mapInArrow(_partial_gradient_fn(bc, loss, dim, dense=True), "blob BINARY").collect()
                 for r in blobs:
                     g += np.frombuffer(r["blob"], dtype=np.float64)
             else:
-                parts = data.mapInPandas(_partial_gradient_fn(bc, loss, dim), "k LONG, g DOUBLE")
+                parts = data.mapInArrow(_partial_gradient_fn(bc, loss, dim), "k LONG, g DOUBLE")
                 for r in parts.groupBy("k").agg(F.sum("g").alias("g")).collect():
                     g[r["k"]] = r["g"]
         finally:
