@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm import contamination, language, packing, quality, search, toxicity
+from revlens.llm import contamination, language, near_duplicates, packing, quality, search, toxicity
 from revlens.sources.tables import read_table
 
 
@@ -62,3 +62,8 @@ def nearest_embeddings(spark: SparkSession, base: str) -> DataFrame:
     """For every fiftieth embedding, the five others with the highest inner product."""
     vectors = read_table(spark, base, "embeddings").select("vec_id", search.quantise(F.col("embedding")).alias("weights"))
     return search.top_k(vectors, F.col("vec_id") % 50 == 0)
+
+
+def similar_documents(spark: SparkSession, base: str) -> DataFrame:
+    """The class of near duplicates of every document, and how many it has."""
+    return near_duplicates.near_duplicates(read_table(spark, base, "documents"))
