@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm import contamination, language, near_duplicates, packing, quality, search, toxicity
+from revlens.llm import contamination, language, line_dedup, near_duplicates, packing, quality, search, toxicity
 from revlens.sources.tables import read_table
 
 
@@ -67,3 +67,9 @@ def nearest_embeddings(spark: SparkSession, base: str) -> DataFrame:
 def similar_documents(spark: SparkSession, base: str) -> DataFrame:
     """The class of near duplicates of every document, and how many it has."""
     return near_duplicates.near_duplicates(read_table(spark, base, "documents"))
+
+
+def repeated_lines(spark: SparkSession, base: str) -> DataFrame:
+    """The lines of every document that repeat an earlier line of the corpus."""
+    found = line_dedup.repeated_lines(read_table(spark, base, "documents"))
+    return found.select("doc_id", "n_lines", F.size("removed").cast("long").alias("n_removed"), "removed")
