@@ -10,7 +10,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm import contamination, language, line_dedup, near_duplicates, packing, quality, search, toxicity
+from revlens.llm import (
+    contamination,
+    language,
+    line_dedup,
+    near_duplicates,
+    packing,
+    quality,
+    repeated_passages,
+    search,
+    toxicity,
+)
 from revlens.sources.tables import read_table
 
 
@@ -73,3 +83,10 @@ def repeated_lines(spark: SparkSession, base: str) -> DataFrame:
     """The lines of every document that repeat an earlier line of the corpus."""
     found = line_dedup.repeated_lines(read_table(spark, base, "documents"))
     return found.select("doc_id", "n_lines", F.size("removed").cast("long").alias("n_removed"), "removed")
+
+
+def passages_once(spark: SparkSession, base: str) -> DataFrame:
+    """How much of every document is left without the long passages that occur more than once."""
+    found = repeated_passages.remove_repeated_passages(read_table(spark, base, "documents"))
+    n_removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, x: n + x.stop - x.start)
+    return found.select("doc_id", "n_bytes", n_removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), "kept_sha256")

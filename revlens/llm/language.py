@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revlens.llm.text import LETTERS, keep_bytes, mix, pieces
@@ -81,7 +81,7 @@ class LanguageModel:
 
         def table(keys: np.ndarray, values: np.ndarray, of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             distinct, row = np.unique(keys, return_inverse=True)
-            return distinct, np.bincount(row * wide + of, values, len(distinct) * wide).reshape(-1, wide)
+            return distinct, np.bincount(row * wide + of, values, len(distinct) * wide).reshape(len(distinct), wide)
 
         self.levels = []
         shorter = _Keys(np.empty(0, np.int64)), np.zeros((0, wide))
@@ -164,3 +164,13 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
                                 "score": [x for _, x in found]})
 
     return documents.select("doc_id", "text").mapInPandas(predict, "doc_id long, lang_pred string, score double")
+
+
+def in_known_language(model: LanguageModel, least: float = 0.5) -> Column:
+    """Whether the column ``text`` is in one of the model's languages with a probability of ``least``."""
+
+    @F.pandas_udf("boolean")
+    def known(texts: pd.Series) -> pd.Series:
+        return pd.Series([model.identify(text)[1] >= least for text in texts], dtype=bool)
+
+    return known("text")

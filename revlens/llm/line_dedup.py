@@ -56,7 +56,8 @@ def _similar(pairs: DataFrame, documents: DataFrame, classes: Column, threshold:
     sets = (documents.select("doc_id", "text").join(wanted, "doc_id")
             .select("doc_id", F.explode("wanted").alias("line_no"), F.split("text", "\n").alias("lines"))
             .select(F.struct("doc_id", "line_no").alias("line"),
-                    word_keys(F.lower(F.trim(F.get("lines", F.col("line_no")))), classes).alias("words")))
+                    word_keys(F.lower(F.trim(F.get("lines", F.col("line_no")))), classes).alias("words"))
+            .checkpoint())
     both = (pairs.join(sets, "line").join(sets.select(F.col("line").alias("earlier"), F.col("words").alias("others")), "earlier"))
     return (both.withColumn("common", F.size(F.array_intersect("words", "others")))
             .where(F.col("common") >= threshold * (F.size("words") + F.size("others") - F.col("common")) - 1e-9)
