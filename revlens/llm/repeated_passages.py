@@ -3,8 +3,8 @@
 A byte goes if any ``LENGTH``-byte string over it also starts somewhere else.  Comparing every
 such string with all others would move far more data than the corpus has, so:
 
-1. Anchors are chosen by content alone: in each ``LENGTH``-byte string, the 32-byte gram with
-   the smallest hash.  Equal strings hold equal anchors, and only they are looked at further.
+1. Anchors are chosen by content alone: in each ``LENGTH``-byte string, the gram of ``GRAM`` bytes
+   with the smallest hash.  Equal strings hold equal anchors, and only they are looked at further.
 2. An anchor's context is all bytes that a string over the anchor can reach.  Where a whole
    context occurs twice, all of it goes.  This settles copies with one hash for each anchor.
 3. Contexts that share an anchor but differ, as at the edge of a copied passage, are brought
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from revlens.llm.text import PIECE, mix
 
 LENGTH = 200
-GRAM = 32
+GRAM = 80  # longer than most lines that many documents share
 REACH = LENGTH - GRAM
 #: Contexts of one anchor compared in one task; those of an anchor with more are compared as rows.
 TOGETHER = 5000
@@ -157,20 +157,27 @@ def repeated_runs(texts: DataFrame) -> DataFrame:
                 .persist(StorageLevel.DISK_ONLY))
     whole = (found.join(contexts.where(f"times > 1 and one.stop - one.start >= {LENGTH}").select("gram", "context"), ["gram", "context"])
              .select("doc_id", "start", "stop"))
-    mixed = contexts.groupBy("gram").agg(F.count("*").alias("kinds")).where("kinds > 1")
-    wanted = (contexts.where(f"one.stop - one.start >= {LENGTH}").join(mixed, "gram")
-              .groupBy("one.doc_id").agg(F.collect_list(F.struct("gram", "one.start", "one.stop", (F.col("times") > 1).alias("copied"))).alias("wanted")))
-    cut = (texts.join(wanted, "doc_id").mapInPandas(_cut_contexts, "gram long, doc_id long, start long, copied boolean, bytes binary")
-           .join(mixed, "gram"))
-    few, many = cut.where(F.col("kinds") <= TOGETHER), cut.where(F.col("kinds") > TOGETHER)
-    near = (few.groupBy("gram").agg(F.collect_list(F.struct("doc_id", "start", "copied", "bytes")).alias("members"))
+    mixed = contexts.groupBy("gram").agg(F.count("*").alias("kinds")).where("kinds > 1").persist(StorageLevel.DISK_ONLY)
+
+    def cut(kinds: DataFrame) -> DataFrame:
+        wanted = (contexts.where(f"one.stop - one.start >= {LENGTH}").join(kinds, "gram").groupBy("one.doc_id")
+                  .agg(F.collect_list(F.struct("gram", "one.start", "one.stop", (F.col("times") > 1).alias("copied"))).alias("wanted")))
+        return texts.join(wanted, "doc_id").mapInPandas(
+            _cut_contexts, "gram long, doc_id long, start long, copied boolean, bytes binary")
+
+    near = (cut(mixed.where(F.col("kinds") <= TOGETHER)).groupBy("gram")
+            .agg(F.collect_list(F.struct("doc_id", "start", "copied", "bytes")).alias("members"))
             .mapInArrow(_compare, "doc_id long, start long, stop long"))
-    strings = many.mapInPandas(_each_string, "string long, doc_id long, start long, copied boolean")
+    runs, large = whole.union(near), mixed.where(F.col("kinds") > TOGETHER)
+    if large.isEmpty():
+        return runs
+    strings = (cut(large).mapInPandas(_each_string, "string long, doc_id long, start long, copied boolean")
+               .persist(StorageLevel.DISK_ONLY))
     place = F.struct("doc_id", "start")
     again = (strings.groupBy("string").agg(F.min(place).alias("a"), F.max(place).alias("b"), F.max("copied").alias("copied"))
              .where("a != b or copied").select("string"))
     far = strings.where("not copied").join(again, "string").select("doc_id", "start", (F.col("start") + LENGTH).alias("stop"))
-    return whole.union(near).union(far)
+    return runs.union(far)
 
 
 def _keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
