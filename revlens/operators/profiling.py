@@ -158,13 +158,14 @@ def find_anomalies(df: DataFrame, rules: Sequence[Rule] | None, preview_rows: in
     """Rows matching any rule (Spark SQL predicates, trusted text), each row once, with
     ``n_rules`` matched and ``max_severity``.  A null predicate does not match.
 
-    Without rules, a preview of ``preview_rows`` arbitrary rows is returned.
+    Called without a list of rules (None), it returns a preview of ``preview_rows`` arbitrary
+    rows; an empty list matches nothing.
     One narrow projection: no join, no shuffle."""
-    if not rules:
+    if rules is None:
         return df.limit(preview_rows)
     hits = [_matches(r).cast("int") for r in rules]
     critical = [_matches(r) for r in rules if r.severity == "critical"]
-    n_rules = reduce(lambda a, b: a + b, hits)
+    n_rules = reduce(lambda a, b: a + b, hits, F.lit(0))
     any_critical = reduce(lambda a, b: a | b, critical) if critical else F.lit(False)
     return (
         df.withColumn("n_rules", n_rules.cast("int"))

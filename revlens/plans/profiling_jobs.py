@@ -6,12 +6,14 @@ after the tables; the tests run it as an independent check.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.operators import profiling as prof
 from revlens.operators.quantiles import valid_values
-from revlens.sources.tables import read_table
+from revlens.sources.tables import path_status, read_table, table_path
 
 HOUSE_COLUMNS = [
     "house_id", "neighborhood", "overall_qual", "living_area", "lot_area", "lot_frontage",
@@ -206,10 +208,7 @@ def find_rule_anomalies(spark: SparkSession, base: str) -> DataFrame:
 
 def preview_rows_no_rules(spark: SparkSession, base: str) -> DataFrame:
     """The anomaly search without rules: ten arbitrary houses rows."""
-    return prof.find_anomalies(read_table(spark, base, "houses"), [])
-
-
-RULE_TABLES = ("houses", "reviews", "score_requests")
+    return prof.find_anomalies(read_table(spark, base, "houses"), None)
 
 
 def anomaly_counts_by_rule(spark: SparkSession, base: str) -> DataFrame:
@@ -221,11 +220,9 @@ def anomaly_counts_by_rule(spark: SparkSession, base: str) -> DataFrame:
     counts = None
     for t in tables:
         rules = prof.rules_for(rules_df, t)
-        try:
-            table = read_table(spark, base, t)
-        except Exception:
+        if path_status(spark, table_path(base, t)) is None:
             continue  # a rule whose table is not stored matches no row
-        part = prof.rule_match_counts(table, rules)
+        part = prof.rule_match_counts(read_table(spark, base, t), rules)
         counts = part if counts is None else counts.unionByName(part)
     if counts is None:
         return rules_df.select("rule_id", "target_table", "severity", F.lit(0).cast("long").alias("n_matches"))
@@ -272,8 +269,10 @@ PREPARE_REVIEW_ML_DATA_SQL = "SELECT sentiment, text FROM reviews WHERE sentimen
 
 def prepare_review_ml_data(spark: SparkSession, base: str) -> DataFrame:
     """Reviews for learning: title dropped, then rows with a null label or text removed.
-    The removed count is available from ``prepare_review_ml(...).removed()``."""
-    return prepare_review_ml(spark, base).frame
+    The number of removed rows is logged."""
+    prepared = prepare_review_ml(spark, base)
+    logging.getLogger(__name__).info("Removed %d reviews without a label or text", prepared.removed())
+    return prepared.frame
 
 
 def prepare_review_ml(spark: SparkSession, base: str) -> prof.PreparedData:

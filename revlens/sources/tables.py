@@ -20,6 +20,14 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
+def path_status(spark: SparkSession, path: str):
+    """Spark's own view of ``path`` in whatever store it lies, or None if nothing is there."""
+    jvm = spark.sparkContext._jvm
+    where = jvm.org.apache.hadoop.fs.Path(path)
+    found = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(where)
+    return found[0] if found else None
+
+
 def register_views(spark: SparkSession, base: str, *names: str) -> None:
     """Register tables as temporary views under their own names, for SQL."""
     for name in names:

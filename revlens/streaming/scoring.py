@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from revlens.operators.classify import TextClassifier
 from revlens.operators.requests import PREDICT
-from revlens.streaming.common import deduplicated_requests, read_batches, run_to_end, table_stream
+from revlens.streaming.common import read_batches, run_requests
 
 OUTPUT_SCHEMA = ("request_id BIGINT, received_at TIMESTAMP, client_id BIGINT, sentiment STRING, "
                  "confidence DOUBLE, preview STRING")
@@ -23,11 +23,9 @@ def score_stream(spark: SparkSession, base: str, model_path: str, output: str, q
     The saved model is loaded once per run; its term table is broadcast into each
     micro-batch's scoring plan."""
     model = TextClassifier.load(spark, model_path)
-    log = deduplicated_requests(table_stream(spark, base, "score_requests"))
-    single = log.where(F.col("endpoint") == PREDICT)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = batch.where(F.col("endpoint") == PREDICT)
         bad = batch.where(F.col("text").isNull()).select(
             "request_id", "received_at", "client_id", F.lit("missing_text").alias("reason"))
         bad.write.mode("overwrite").parquet(os.path.join(quarantine, f"batch={batch_id}"))
@@ -36,7 +34,6 @@ def score_stream(spark: SparkSession, base: str, model_path: str, output: str, q
         scored.select("request_id", "received_at", "client_id", "sentiment",
                       F.round("confidence", 4).alias("confidence"), "preview").write.mode("overwrite").parquet(
             os.path.join(output, f"batch={batch_id}"))
-        batch.unpersist()
 
-    run_to_end(single.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint))
+    run_requests(spark, base, output.rstrip("/") + "_seen", checkpoint, process)
     return read_batches(spark, output, OUTPUT_SCHEMA).drop("batch")

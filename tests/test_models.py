@@ -96,9 +96,9 @@ def test_polarity_and_round_trip(spark, scratch):
     rows = clf.training_rows(docs, vocab, "doc")
     model = clf.fit_linear_classifier(rows, vocab, "logistic_regression", 1.0)
     # probe texts for the scoring API, made up for the test
-    probe = spark.createDataFrame([(1, "This product is absolutely amazing, I love it!"),
-                                   (2, "Terrible product, complete waste of money!"),
-                                   (3, "Good product"), (4, ""), (5, "zzz qqq")], "id BIGINT, text STRING")
+    probe = spark.createDataFrame([(1, "An amazing kettle, my whole family would love it"),
+                                   (2, "The lamp is terrible and a waste of shelf space"),
+                                   (3, "Good chair"), (4, ""), (5, "zzz qqq")], "id BIGINT, text STRING")
     got = {r["id"]: r for r in model.score(probe, ["id"]).collect()}
     assert got[1]["sentiment"] == "positive" and got[1]["confidence"] > 0.85
     assert got[2]["sentiment"] == "negative" and got[2]["confidence"] > 0.85

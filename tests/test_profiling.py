@@ -101,7 +101,8 @@ def test_find_anomalies_rules(spark):
 
 def test_find_anomalies_without_rules_previews(spark):
     df = spark.range(25)
-    assert prof.find_anomalies(df, []).count() == 10
+    assert prof.find_anomalies(df, None).count() == 10
+    assert prof.find_anomalies(df, []).count() == 0
 
 
 def test_prepare_ml_data_reports_removed(spark):

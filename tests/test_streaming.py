@@ -1,6 +1,7 @@
 import os
 
 import pyarrow.parquet as pq
+import pytest
 
 from revlens.operators.drift import mean_length
 from revlens.operators.tfidf import fit_vocabulary, with_terms
@@ -9,6 +10,7 @@ from revlens.sources.tables import read_table
 from revlens.streaming import monitoring as mon
 from revlens.streaming.ingest import ingest_stream
 from revlens.plans.ingest_jobs import parse_review_files
+from revlens.streaming.scoring import score_stream
 
 
 def _rows(df):
@@ -29,8 +31,10 @@ def _split_log(spark, src, scratch, parts=3):
     return folder, paths
 
 
-def test_daily_length_stream_equals_batch_across_restarts(spark, sf0001, scratch):
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0), (1, 2, 0)])
+def test_daily_length_stream_equals_batch_across_restarts(spark, sf0001, scratch, order):
     folder, parts = _split_log(spark, sf0001, scratch)
+    parts = [parts[i] for i in order]
     base = os.path.dirname(folder)
     ref = mean_length(read_table(spark, sf0001, "reviews"), "text", "m").first()["m"]
     out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
@@ -50,7 +54,7 @@ def test_daily_vocabulary_stream_equals_batch(spark, sf0001, scratch):
     docs = read_table(spark, sf0001, "reviews").where("text IS NOT NULL").withColumn("clean", clean_text("text"))
     vocab = fit_vocabulary(with_terms(docs, "clean", 2), 500)
     out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
-    for i, p in enumerate(parts):
+    for i, p in enumerate(reversed(parts)):
         os.replace(p, os.path.join(folder, f"part-{i}.parquet"))
         mon.run_word_partials(spark, base, vocab, out, ck)
     stream = mon.vocabulary_rows(mon.word_totals(spark, out))
@@ -77,7 +81,31 @@ def test_monitor_stream_equals_batch(spark, sf0001, scratch):
     batch = mon.monitor_batch(read_table(spark, sf0001, "score_requests"), model, ref)
     assert _rows(stream) == _rows(batch)
     report = os.path.join(scratch, "report")
-    mon.append_finished_days(spark, stream, texts, report)
-    mon.append_finished_days(spark, stream, texts, report)
+    mon.append_finished_days(spark, stream, texts + "_seen", report)
+    mon.append_finished_days(spark, stream, texts + "_seen", report)
     written = spark.read.parquet(report)
     assert written.count() == written.dropDuplicates(["window_start", "check", "metric"]).count() > 0
+
+
+def test_scored_requests_in_reverse_order_equal_one_delivery(spark, sf0001, scratch):
+    from revlens.plans.model_jobs import model_path, sentiment_model
+    sentiment_model(spark, sf0001)
+    folder, parts = _split_log(spark, sf0001, scratch)
+    base = os.path.dirname(folder)
+
+    def run(source, name):
+        at = os.path.join(scratch, name)
+        return score_stream(spark, source, model_path(spark, sf0001), at + "/out", at + "/bad", at + "/ck")
+
+    for i, p in enumerate(reversed(parts)):
+        os.replace(p, os.path.join(folder, f"part-{i}.parquet"))
+        late = run(base, "late")
+    valid = read_table(spark, sf0001, "score_requests").where("endpoint = '/predict' and text is not null")
+    assert _rows(late) == _rows(run(sf0001, "whole"))
+    assert late.count() == valid.select("request_id").distinct().count()
+
+
+def test_finished_days_once_across_restarts(spark, sf0001, scratch):
+    from revlens.plans.stream_jobs import monitor_finished_days
+    first = _rows(monitor_finished_days(spark, sf0001, scratch + "/run"))
+    assert first and first == _rows(monitor_finished_days(spark, sf0001, scratch + "/run"))
