@@ -16,9 +16,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from revlens.session import fresh_dir
+
 BINS = 4096
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """``rows`` written once as Parquet, which packs these narrow columns far better than a checkpoint."""
+    path = fresh_dir(rows.sparkSession, "lines")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _lines(documents: DataFrame) -> DataFrame:
     """doc_id, line_no (from 0) and the plain form of every line that is not blank."""
     return (documents.where("doc_id is not null")
@@ -51,13 +60,13 @@ def _overlap(threshold: float, a: str, b: str) -> Column:
 
 def _similar(pairs: DataFrame, documents: DataFrame, classes: Column, threshold: float) -> DataFrame:
     """The later lines (doc_id, line_no) of those ``pairs`` whose whole sets are similar enough."""
-    wanted = (pairs.select("line.*").union(pairs.select("earlier.*")).distinct()
-              .groupBy("doc_id").agg(F.collect_list("line_no").alias("wanted")))
-    sets = (documents.select("doc_id", "text").join(wanted, "doc_id")
+    pairs = _stored(pairs)
+    wanted = _stored(pairs.select("line.*").union(pairs.select("earlier.*")).distinct()
+                     .groupBy("doc_id").agg(F.collect_list("line_no").alias("wanted")))
+    sets = _stored(documents.select("doc_id", "text").join(wanted, "doc_id")
             .select("doc_id", F.explode("wanted").alias("line_no"), F.split("text", "\n").alias("lines"))
             .select(F.struct("doc_id", "line_no").alias("line"),
-                    word_keys(F.lower(F.trim(F.get("lines", F.col("line_no")))), classes).alias("words"))
-            .checkpoint())
+                    word_keys(F.lower(F.trim(F.get("lines", F.col("line_no")))), classes).alias("words")))
     both = (pairs.join(sets, "line").join(sets.select(F.col("line").alias("earlier"), F.col("words").alias("others")), "earlier"))
     return (both.withColumn("common", F.size(F.array_intersect("words", "others")))
             .where(F.col("common") >= threshold * (F.size("words") + F.size("others") - F.col("common")) - 1e-9)
@@ -84,7 +93,8 @@ def repeated_lines(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     postings = (first.select(F.struct("first.doc_id", "first.line_no").alias("line"), "first.n", F.posexplode("first.prefix").alias("place", "word")))
     group = Window.partitionBy("word")
     shared = (postings.withColumn("leader", F.min(F.struct("line", "n", "place")).over(group))
-              .withColumn("last", F.max("line").over(group)).where("last != leader.line").drop("last").checkpoint())
+              .withColumn("last", F.max("line").over(group)).where("last != leader.line").drop("last"))
+    shared = _stored(shared)
 
     def fits(n: str, place: str, m: str, other: str) -> Column:
         """Length and positional filter for two sets that share the words at these places."""
@@ -93,7 +103,7 @@ def repeated_lines(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
 
     led = (shared.where("line != leader.line").where(fits("n", "place", "leader.n", "leader.place"))
            .select("line", F.col("leader.line").alias("earlier")).distinct())
-    matched = _similar(led, documents, classes, threshold).checkpoint()
+    matched = _stored(_similar(led, documents, classes, threshold))
     others = shared.select("word", F.col("line").alias("earlier"), F.col("n").alias("m"), F.col("place").alias("other"))
     rest = (shared.where("line != leader.line").join(matched, "line", "left_anti").join(others, "word")
             .where((F.col("earlier") < F.col("line")) & (F.col("earlier") != F.col("leader.line")) & fits("n", "place", "m", "other"))
