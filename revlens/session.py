@@ -38,6 +38,8 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "revle
 def work_dir(spark: SparkSession, *parts: str) -> str:
     """A folder below the session's checkpoint directory for persisted job state."""
     base = spark.conf.get("spark.checkpoint.dir", None)
+    if not base and not spark.sparkContext.master.startswith(("local[", "local ")) and spark.sparkContext.master != "local":
+        raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
     if not base:
         key = spark.sparkContext.applicationId
         if key not in _LOCAL_WORK:
