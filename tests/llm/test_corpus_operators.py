@@ -157,11 +157,13 @@ def test_search_matches_brute_force(spark):
     assert found == want
 
 
-def test_near_duplicates_match_brute_force(spark):
+@pytest.mark.parametrize("block", [near_duplicates.BLOCK, 6])
+def test_near_duplicates_match_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
     r, texts = random.Random(4), []
-    for i in range(25):
+    for i in range(12):
         own = prose(i, 80).split()
-        for _ in range(4):
+        for _ in range(20 if i == 0 else 4):
             copy = list(own)
             for _ in range(r.randint(0, 3)):
                 copy[r.randrange(len(copy))] = "other"
