@@ -83,7 +83,8 @@ def fit(labelled: DataFrame, size: int = 16, rounds: int = 8, rate: float = 4.0,
     chance = min(1.0, max_rows / max(1, usable.count()))
     sample = (usable.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(chance * (1 << 30)))
               .select(F.col("text").cast("binary").alias("text"), F.col("label").cast("int").alias("label"))
-              .repartition(shards, F.xxhash64("text")).sortWithinPartitions(F.xxhash64("text")).persist())
+              .repartition(shards, F.xxhash64("text")).sortWithinPartitions(F.xxhash64("text"))
+              .coalesce(shards).persist())  # each task returns a whole set of weights, so their number stays bounded
     random = np.random.default_rng(7)
     vectors = random.uniform(-1 / size, 1 / size, (BUCKETS, size)).astype(np.float32)
     output = np.zeros((size, 2), np.float32)
