@@ -2,13 +2,14 @@
 
 A line is the set of its words.  Words are ordered from rare to frequent; two sets with a
 Jaccard similarity of ``t`` must then share a word among the first ``n - ceil(t n) + 1`` of
-each.  Only these prefixes are joined, and the lengths of the sets and the places of the
-shared word rule out most pairs before the whole sets are compared.
+each.  Only these prefixes are joined.  The lengths of the sets, the places of the shared word
+and a 64-bit sketch of each set (every word flips one bit, so the bits that differ are at most
+the words that differ) rule out nearly all other pairs before whole sets are compared.
 
 Lines are read in the order of document id and line number.  To keep large groups of similar
-lines linear, each line is first compared with the earliest line that shares a prefix word;
-only lines that this leaves unmatched are joined with all earlier ones.  Everything is
-DataFrame expressions.
+lines linear, a line that looks like the earliest line of its length with the same word is
+compared with that one; only others, and those that this comparison leaves unmatched, meet all
+earlier lines.  Everything is DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -18,7 +19,9 @@ from pyspark.sql import functions as F
 
 from revlens.session import fresh_dir
 
-BINS = 4096
+BINS = 1 << 16
+#: Up to so many lines to look up (about 40 MB), their places are sent to all executors; beyond, texts are shuffled.
+LOOKED_UP = 1_000_000
 
 
 def _stored(rows: DataFrame) -> DataFrame:
@@ -53,26 +56,72 @@ def word_keys(line: Column, classes: Column) -> Column:
     return F.sort_array(F.array_distinct(F.transform(F.split(line, " "), key)))
 
 
-def _overlap(threshold: float, a: str, b: str) -> Column:
-    """Least number of common words of two similar sets with ``a`` and ``b`` words."""
-    return F.ceil(F.lit(threshold / (1 + threshold)) * (F.col(a) + F.col(b)) - 1e-9)
+def _sketch(words: Column) -> Column:
+    """64 bits, each the parity of how many words fall on it."""
+    return F.aggregate(words, F.lit(0).cast("long"), lambda bits, word: bits.bitwiseXOR(
+        F.call_function("shiftleft", F.lit(1).cast("long"), word.bitwiseAND(F.lit(63)).cast("int"))))
+
+
+def _may_match(a: str, b: str, threshold: float) -> Column:
+    """Length, positional and sketch filter for two sets (columns below ``a`` and ``b``) that share a word."""
+    n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
+    common = F.least(n - F.col(f"{a}.place"), m - F.col(f"{b}.place"))
+    least = F.ceil(F.lit(threshold / (1 + threshold)) * (n + m) - 1e-9)
+    return ((F.least(n, m) >= threshold * F.greatest(n, m) - 1e-9) & (common >= least)
+            & (F.bit_count(F.col(f"{a}.sketch").bitwiseXOR(F.col(f"{b}.sketch"))) <= n + m - 2 * least))
 
 
 def _similar(pairs: DataFrame, documents: DataFrame, classes: Column, threshold: float) -> DataFrame:
     """The later lines (doc_id, line_no) of those ``pairs`` whose whole sets are similar enough."""
-    pairs = _stored(pairs)
-    wanted = _stored(pairs.select("line.*").union(pairs.select("earlier.*")).distinct()
-                     .groupBy("doc_id").agg(F.collect_list("line_no").alias("wanted")))
-    sets = _stored(documents.select("doc_id", "text").join(wanted, "doc_id")
-            .select("doc_id", F.explode("wanted").alias("line_no"), F.split("text", "\n").alias("lines"))
-            .select(F.struct("doc_id", "line_no").alias("line"),
-                    word_keys(F.lower(F.trim(F.get("lines", F.col("line_no")))), classes).alias("words")))
-    both = (pairs.join(sets, "line").join(sets.select(F.col("line").alias("earlier"), F.col("words").alias("others")), "earlier"))
+    wanted = _stored(pairs.select("line.*").union(pairs.select("earlier.*")).distinct())
+    small = wanted.count() <= LOOKED_UP
+    wanted = wanted.groupBy("doc_id").agg(F.collect_list("line_no").alias("wanted"))
+    sets = _stored(documents.select("doc_id", "text").join(F.broadcast(wanted) if small else wanted, "doc_id")
+                   .select("doc_id", F.explode("wanted").alias("line_no"), F.split("text", "\n").alias("lines"))
+                   .select(F.struct("doc_id", "line_no").alias("line"),
+                           word_keys(F.lower(F.trim(F.get("lines", F.col("line_no")))), classes).alias("words")))
+    both = pairs.join(sets, "line").join(sets.select(F.col("line").alias("earlier"), F.col("words").alias("others")), "earlier")
     return (both.withColumn("common", F.size(F.array_intersect("words", "others")))
             .where(F.col("common") >= threshold * (F.size("words") + F.size("others") - F.col("common")) - 1e-9)
             .select("line").distinct())
 
 
+def _postings(lines: DataFrame, classes: Column, threshold: float) -> DataFrame:
+    """A row for every prefix word of every distinct line, at its first place in the corpus."""
+    n = F.size("words")
+    prefix = n - F.ceil(F.lit(threshold) * n - 1e-9).cast("int") + 1
+    short = F.transform(F.slice("words", F.lit(1), prefix), lambda word: word.bitwiseAND(F.lit((1 << 40) - 1)))
+    return (lines.select(F.xxhash64("line").alias("key"), "doc_id", "line_no", word_keys(F.col("line"), classes).alias("words"))
+            # Sets so small that one different word is too much only have equal partners: all their words count as one.
+            .select("key", F.struct("doc_id", "line_no", n.alias("n"), _sketch(F.col("words")).alias("sketch"),
+                                    F.when(prefix == 1, F.array(F.xxhash64("words"))).otherwise(short).alias("prefix")).alias("first"))
+            .groupBy("key").agg(F.min("first").alias("first"))
+            .select("first.doc_id", "first.line_no", "first.n", "first.sketch", F.posexplode("first.prefix").alias("place", "word")))
+
+
+def _similar_lines(documents: DataFrame, lines: DataFrame, classes: Column, threshold: float) -> DataFrame:
+    """First places (doc_id, line_no) of the distinct lines that are similar to an earlier one."""
+    postings = _stored(_postings(lines, classes, threshold))
+    row = F.struct("doc_id", "line_no", "n", "place", "sketch")
+    dealt = postings.repartition("word").select("word", row.alias("a"))
+    others = postings.repartition("word").select("word", row.alias("b"))
+    pair = [F.struct("a.doc_id", "a.line_no").alias("line"), F.struct("b.doc_id", "b.line_no").alias("earlier")]
+    before = F.struct("b.doc_id", "b.line_no") < F.struct("a.doc_id", "a.line_no")
+
+    led = dealt.withColumn("b", F.first("a").over(Window.partitionBy("word", "a.n").orderBy("a.doc_id", "a.line_no")))
+    like = before & _may_match("a", "b", threshold)
+    near = led.where(like).select(*pair)
+    far = led.where(~like).drop("b").join(others, "word").where(like).select(*pair)
+    pairs = _stored(near.union(far).distinct())
+    matched = _stored(_similar(pairs, documents, classes, threshold))
+
+    # Whoever only looked like its leader has yet to meet the others.
+    open_ = _stored(pairs.select("line").distinct().join(matched, "line", "left_anti").select("line.*"))
+    again = postings.join(open_, ["doc_id", "line_no"], "left_semi").select("word", row.alias("a"))
+    rest = _stored(again.join(others, "word").where(like).select(*pair).distinct().join(pairs, ["line", "earlier"], "left_anti"))
+    return matched.union(_similar(rest, documents, classes, threshold)).select("line.*")
+
+
 def repeated_lines(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     """One row per document: doc_id, n_lines (not blank) and removed, the sorted numbers of its
     lines that repeat an earlier line of the corpus.
@@ -83,33 +132,7 @@ def repeated_lines(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     none.  Rows without an id are left out.
     """
     lines = _lines(documents)
-    classes = _frequency_classes(lines)
-    keyed = lines.select(F.xxhash64("line").alias("key"), "doc_id", "line_no", word_keys(F.col("line"), classes).alias("words"))
-    prefix = F.size("words") - F.ceil(F.lit(threshold) * F.size("words") - 1e-9).cast("int") + 1
-    # Sets so small that one different word is too much only have equal partners: all their words count as one.
-    joined = F.when(prefix == 1, F.array(F.xxhash64("words"))).otherwise(F.slice("words", F.lit(1), prefix))
-    first = (keyed.select("key", F.struct("doc_id", "line_no", F.size("words").alias("n"), joined.alias("prefix")).alias("first"))
-             .groupBy("key").agg(F.min("first").alias("first")))
-    postings = (first.select(F.struct("first.doc_id", "first.line_no").alias("line"), "first.n", F.posexplode("first.prefix").alias("place", "word")))
-    group = Window.partitionBy("word")
-    shared = (postings.withColumn("leader", F.min(F.struct("line", "n", "place")).over(group))
-              .withColumn("last", F.max("line").over(group)).where("last != leader.line").drop("last"))
-    shared = _stored(shared)
-
-    def fits(n: str, place: str, m: str, other: str) -> Column:
-        """Length and positional filter for two sets that share the words at these places."""
-        return ((F.least(n, m) >= threshold * F.greatest(n, m) - 1e-9)
-                & (1 + F.least(F.col(n) - F.col(place), F.col(m) - F.col(other)) - 1 >= _overlap(threshold, n, m)))
-
-    led = (shared.where("line != leader.line").where(fits("n", "place", "leader.n", "leader.place"))
-           .select("line", F.col("leader.line").alias("earlier")).distinct())
-    matched = _stored(_similar(led, documents, classes, threshold))
-    others = shared.select("word", F.col("line").alias("earlier"), F.col("n").alias("m"), F.col("place").alias("other"))
-    rest = (shared.where("line != leader.line").join(matched, "line", "left_anti").join(others, "word")
-            .where((F.col("earlier") < F.col("line")) & (F.col("earlier") != F.col("leader.line")) & fits("n", "place", "m", "other"))
-            .select("line", "earlier").distinct())
-    similar = matched.union(_similar(rest, documents, classes, threshold)).select("line.*")
-
+    similar = _similar_lines(documents, lines, _frequency_classes(lines), threshold)
     places = lines.select(F.xxhash64("line").alias("key"), "doc_id", "line_no")
     firsts = (places.groupBy("key").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("times"))
               .select("key", "first.*", "times").join(similar.withColumn("similar", F.lit(True)), ["doc_id", "line_no"], "left")
