@@ -86,8 +86,8 @@ def _similar(pairs: DataFrame, documents: DataFrame, classes: Column, threshold:
             .select("line").distinct())
 
 
-def _postings(lines: DataFrame, classes: Column, threshold: float) -> DataFrame:
-    """A row for every prefix word of every distinct line, at its first place in the corpus."""
+def _prefixes(lines: DataFrame, classes: Column, threshold: float) -> DataFrame:
+    """Size, sketch and prefix words of every distinct line, at its first place in the corpus."""
     n = F.size("words")
     prefix = n - F.ceil(F.lit(threshold) * n - 1e-9).cast("int") + 1
     short = F.transform(F.slice("words", F.lit(1), prefix), lambda word: word.bitwiseAND(F.lit((1 << 40) - 1)))
@@ -95,30 +95,36 @@ def _postings(lines: DataFrame, classes: Column, threshold: float) -> DataFrame:
             # Sets so small that one different word is too much only have equal partners: all their words count as one.
             .select("key", F.struct("doc_id", "line_no", n.alias("n"), _sketch(F.col("words")).alias("sketch"),
                                     F.when(prefix == 1, F.array(F.xxhash64("words"))).otherwise(short).alias("prefix")).alias("first"))
-            .groupBy("key").agg(F.min("first").alias("first"))
-            .select("first.doc_id", "first.line_no", "first.n", "first.sketch", F.posexplode("first.prefix").alias("place", "word")))
+            .groupBy("key").agg(F.min("first").alias("first")).select("first.*"))
 
 
 def _similar_lines(documents: DataFrame, lines: DataFrame, classes: Column, threshold: float) -> DataFrame:
     """First places (doc_id, line_no) of the distinct lines that are similar to an earlier one."""
-    postings = _stored(_postings(lines, classes, threshold))
+    prefixes = _stored(_prefixes(lines, classes, threshold))
+
+    def postings(of: DataFrame) -> DataFrame:
+        return (of.select("doc_id", "line_no", "n", "sketch", F.posexplode("prefix").alias("place", "word"))
+                .where("word is not null and n is not null and sketch is not null"))  # else only one side gets these filters
+
     row = F.struct("doc_id", "line_no", "n", "place", "sketch")
-    dealt = postings.repartition("word").select("word", row.alias("a"))
-    others = postings.repartition("word").select("word", row.alias("b"))
+    dealt = postings(prefixes).repartition("word")  # the same for both sides of the join, so that Spark deals them once
+    others = dealt.select("word", row.alias("b"))
     pair = [F.struct("a.doc_id", "a.line_no").alias("line"), F.struct("b.doc_id", "b.line_no").alias("earlier")]
     before = F.struct("b.doc_id", "b.line_no") < F.struct("a.doc_id", "a.line_no")
 
-    led = dealt.withColumn("b", F.first("a").over(Window.partitionBy("word", "a.n").orderBy("a.doc_id", "a.line_no")))
+    led = (dealt.select("word", row.alias("a"))
+           .withColumn("b", F.first("a").over(Window.partitionBy("word", "a.n").orderBy("a.doc_id", "a.line_no"))))
     like = before & _may_match("a", "b", threshold)
-    near = led.where(like).select(*pair)
-    far = led.where(~like).drop("b").join(others, "word").where(like).select(*pair)
-    pairs = _stored(near.union(far).distinct())
+    near = led.where(like).select(*pair, F.lit(True).alias("led"))
+    far = led.where(~like).drop("b").join(others, "word").where(like).select(*pair, F.lit(False).alias("led"))
+    pairs = _stored(near.union(far).groupBy("line", "earlier").agg(F.max("led").alias("led")))
     matched = _stored(_similar(pairs, documents, classes, threshold))
 
     # Whoever only looked like its leader has yet to meet the others.
-    open_ = _stored(pairs.select("line").distinct().join(matched, "line", "left_anti").select("line.*"))
-    again = postings.join(open_, ["doc_id", "line_no"], "left_semi").select("word", row.alias("a"))
-    rest = _stored(again.join(others, "word").where(like).select(*pair).distinct().join(pairs, ["line", "earlier"], "left_anti"))
+    open_ = _stored(pairs.where("led").select("line").distinct().join(matched, "line", "left_anti").select("line.*"))
+    again = prefixes.join(F.broadcast(open_) if open_.count() <= LOOKED_UP else open_, ["doc_id", "line_no"], "left_semi")
+    rest = _stored(postings(again).select("word", row.alias("a")).join(others, "word").where(like).select(*pair).distinct()
+                   .join(pairs, ["line", "earlier"], "left_anti"))
     return matched.union(_similar(rest, documents, classes, threshold)).select("line.*")
 
 
