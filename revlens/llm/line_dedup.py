@@ -3,8 +3,8 @@
 A line is the set of its words.  Words are ordered from rare to frequent; two sets with a
 Jaccard similarity of ``t`` must then share a word among the first ``n - ceil(t n) + 1`` of
 each.  Only these prefixes are joined.  The lengths of the sets, the places of the shared word
-and a 64-bit sketch of each set (every word flips one bit, so the bits that differ are at most
-the words that differ) rule out nearly all other pairs before whole sets are compared.
+and a sketch of each set in 128 bits (every word flips one, so at most as many bits differ as
+words do) rule out nearly all other pairs before whole sets are compared.
 
 Lines are read in the order of document id and line number.  To keep large groups of similar
 lines linear, a line that looks like the earliest line of its length with the same word is
@@ -56,10 +56,12 @@ def word_keys(line: Column, classes: Column) -> Column:
     return F.sort_array(F.array_distinct(F.transform(F.split(line, " "), key)))
 
 
-def _sketch(words: Column) -> Column:
-    """64 bits, each the parity of how many words fall on it."""
-    return F.aggregate(words, F.lit(0).cast("long"), lambda bits, word: bits.bitwiseXOR(
-        F.call_function("shiftleft", F.lit(1).cast("long"), word.bitwiseAND(F.lit(63)).cast("int"))))
+def _sketch(words: Column, half: int) -> Column:
+    """One half of the 128 bits of a set: each is the parity of how many words fall on it."""
+    def flip(bits: Column, word: Column) -> Column:
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), word.bitwiseAND(F.lit(63)).cast("int"))
+        return F.when(word.bitwiseAND(F.lit(64)) == 64 * half, bits.bitwiseXOR(bit)).otherwise(bits)
+    return F.aggregate(words, F.lit(0).cast("long"), flip)
 
 
 def _may_match(a: str, b: str, threshold: float) -> Column:
@@ -67,8 +69,9 @@ def _may_match(a: str, b: str, threshold: float) -> Column:
     n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
     common = F.least(n - F.col(f"{a}.place"), m - F.col(f"{b}.place"))
     least = F.ceil(F.lit(threshold / (1 + threshold)) * (n + m) - 1e-9)
-    return ((F.least(n, m) >= threshold * F.greatest(n, m) - 1e-9) & (common >= least)
-            & (F.bit_count(F.col(f"{a}.sketch").bitwiseXOR(F.col(f"{b}.sketch"))) <= n + m - 2 * least))
+    differ = sum(F.bit_count(F.col(f"{a}.{half}").bitwiseXOR(F.col(f"{b}.{half}"))) for half in ("low", "high"))
+    return ((differ <= n + m - 2 * least) & (common >= least)
+            & (F.least(n, m) >= threshold * F.greatest(n, m) - 1e-9))
 
 
 def _similar(pairs: DataFrame, documents: DataFrame, classes: Column, threshold: float) -> DataFrame:
@@ -93,7 +96,7 @@ def _prefixes(lines: DataFrame, classes: Column, threshold: float) -> DataFrame:
     short = F.transform(F.slice("words", F.lit(1), prefix), lambda word: word.bitwiseAND(F.lit((1 << 40) - 1)))
     return (lines.select(F.xxhash64("line").alias("key"), "doc_id", "line_no", word_keys(F.col("line"), classes).alias("words"))
             # Sets so small that one different word is too much only have equal partners: all their words count as one.
-            .select("key", F.struct("doc_id", "line_no", n.alias("n"), _sketch(F.col("words")).alias("sketch"),
+            .select("key", F.struct("doc_id", "line_no", n.alias("n"), _sketch(F.col("words"), 0).alias("low"), _sketch(F.col("words"), 1).alias("high"),
                                     F.when(prefix == 1, F.array(F.xxhash64("words"))).otherwise(short).alias("prefix")).alias("first"))
             .groupBy("key").agg(F.min("first").alias("first")).select("first.*"))
 
@@ -103,18 +106,18 @@ def _similar_lines(documents: DataFrame, lines: DataFrame, classes: Column, thre
     prefixes = _stored(_prefixes(lines, classes, threshold))
 
     def postings(of: DataFrame) -> DataFrame:
-        return (of.select("doc_id", "line_no", "n", "sketch", F.posexplode("prefix").alias("place", "word"))
-                .where("word is not null and n is not null and sketch is not null"))  # else only one side gets these filters
+        return (of.select("doc_id", "line_no", "n", "low", "high", F.posexplode("prefix").alias("place", "word"))
+                .where("word is not null and n is not null and low is not null and high is not null"))  # else only one side gets these filters
 
-    row = F.struct("doc_id", "line_no", "n", "place", "sketch")
+    row = F.struct("doc_id", "line_no", "n", "place", "low", "high")
     dealt = postings(prefixes).repartition("word")  # the same for both sides of the join, so that Spark deals them once
     others = dealt.select("word", row.alias("b"))
     pair = [F.struct("a.doc_id", "a.line_no").alias("line"), F.struct("b.doc_id", "b.line_no").alias("earlier")]
-    before = F.struct("b.doc_id", "b.line_no") < F.struct("a.doc_id", "a.line_no")
+    before = (F.col("b.doc_id") < F.col("a.doc_id")) | ((F.col("b.doc_id") == F.col("a.doc_id")) & (F.col("b.line_no") < F.col("a.line_no")))
 
     led = (dealt.select("word", row.alias("a"))
            .withColumn("b", F.first("a").over(Window.partitionBy("word", "a.n").orderBy("a.doc_id", "a.line_no"))))
-    like = before & _may_match("a", "b", threshold)
+    like = _may_match("a", "b", threshold) & before
     near = led.where(like).select(*pair, F.lit(True).alias("led"))
     far = led.where(~like).drop("b").join(others, "word").where(like).select(*pair, F.lit(False).alias("led"))
     pairs = _stored(near.union(far).groupBy("line", "earlier").agg(F.max("led").alias("led")))
