@@ -2,10 +2,9 @@
 
 A fitted model is a small table ``(term, index, idf, <coefficients>)`` plus a few
 scalars (intercept or class priors, n-gram size, cleaning variant).  Scoring
-is a DataFrame plan: texts are cleaned and split into terms, joined with the
-broadcast model table (bounded by the vocabulary size) and summed per text,
-after one hash partitioning of the texts on their key.  A text with no known
-term is still scored (its features are the zero vector).
+works within each row, without a shuffle; the model table, bounded by the
+vocabulary size, goes to all executors.  A text with no known term is still
+scored (its features are the zero vector).
 """
 
 from __future__ import annotations
@@ -16,12 +15,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
+from pyspark.ml.feature import ElementwiseProduct
+from pyspark.ml.linalg import DenseVector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.functions.text import clean_text, terms as terms_expr
 from revlens.operators.linear import fit_linear
-from revlens.operators.tfidf import sparse_rows
+from revlens.operators.tfidf import index_and_weight, with_features
 
 KINDS = ("logistic_regression", "linear_svm", "naive_bayes")
 
@@ -43,53 +44,30 @@ class TextClassifier:
         return ["log_neg", "log_pos"] if self.kind == "naive_bayes" else ["coef"]
 
     # -- scoring ---------------------------------------------------------------
-    def decision_sums(self, docs: DataFrame, key_cols: Sequence[str], text_col: str = "text",
-                      carry: Sequence[str] = ()) -> DataFrame:
-        """Per text: the normalised TF-IDF weights dotted with each coefficient column.
-
-        ``(key..., carry..., s_<coef>...)``; one shuffle (texts by key), the model
-        table joined by broadcast."""
-        keys = list(key_cols)
-        carry = [c for c in carry if c not in keys]
-        model = F.broadcast(self.terms.select("term", "idf", *self.coef_cols))
-        # Shuffle the raw texts once on the key; cleaning and term extraction then run
-        # after the exchange, spread over all partitions.
-        parted = docs.select(*keys, *carry, F.col(text_col).alias("_text")).repartition(*keys)
-        texts = parted.select(*keys, *carry,
-                              terms_expr(clean_text("_text", self.keep_tags), self.max_n).alias("_t"))
-        exploded = texts.select(*keys, *carry, F.explode_outer("_t").alias("term"))
-        known = exploded.join(model, "term", "left")
-        per_term = known.groupBy(*keys, "term").agg(
-            *[F.first(c).alias(c) for c in carry],
-            (F.count(F.lit(1)) * F.first("idf")).alias("_raw"),
-            *[F.first(c).alias(c) for c in self.coef_cols],
-        )
-        raw = F.coalesce(F.col("_raw"), F.lit(0.0))
-        per_doc = per_term.groupBy(*keys).agg(
-            *[F.first(c).alias(c) for c in carry],
-            F.sum(raw * raw).alias("_n2"),
-            *[F.sum(raw * F.coalesce(F.col(c), F.lit(0.0))).alias(f"_d_{c}") for c in self.coef_cols],
-        )
-        norm = F.sqrt(F.col("_n2"))
-        return per_doc.select(
-            *keys, *carry,
-            *[F.when(F.col("_n2") > 0, F.col(f"_d_{c}") / norm).otherwise(F.lit(0.0)).alias(f"s_{c}")
-              for c in self.coef_cols])
-
-    def score(self, docs: DataFrame, key_cols: Sequence[str], text_col: str = "text",
-              carry: Sequence[str] = ()) -> DataFrame:
-        """Adds ``sentiment`` and, for probabilistic models, ``p_positive`` and
-        ``confidence`` (the larger class probability, unrounded); the SVM gives
-        ``decision`` instead."""
-        sums = self.decision_sums(docs, key_cols, text_col, carry)
-        keep = [c for c in sums.columns if not c.startswith("s_")]
+    def score(self, docs: DataFrame, keep: Sequence[str], text_col: str = "text") -> DataFrame:
+        """The ``keep`` columns of every row with ``sentiment`` and, for probabilistic
+        models, ``p_positive`` and ``confidence`` (the larger class probability, unrounded);
+        the SVM gives ``decision`` instead.  Each text is scored within its row."""
+        found = terms_expr(clean_text(text_col, self.keep_tags), self.max_n)
+        rows = with_features(docs.select(*keep, found.alias("_found")), self.terms, "_found")
+        return self.score_features(rows, keep)
+
+    def _dot(self, rows: DataFrame, coef: str) -> DataFrame:
+        """Adds ``_s_<coef>``, each row's features times the model's column ``coef``."""
+        values = [r[coef] for r in self.terms.select("index", coef).orderBy("index").collect()]
+        weighted = ElementwiseProduct(scalingVec=DenseVector(values), inputCol="features", outputCol="_weighted").transform(rows)
+        total = F.aggregate(F.unwrap_udt("_weighted")["values"], F.lit(0.0), lambda a, x: a + x)
+        return weighted.withColumn(f"_s_{coef}", total).drop("_weighted")
+
+    def score_features(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """``score`` for rows whose ``features`` over this model's vocabulary are at hand."""
+        sums = rows.select(*keep, "features")
+        for coef in self.coef_cols:
+            sums = self._dot(sums, coef)
         if self.kind == "naive_bayes":
-            d = (F.col("s_log_pos") + F.lit(self.log_prior_pos)) - (F.col("s_log_neg") + F.lit(self.log_prior_neg))
-            p = 1.0 / (1.0 + F.exp(-d))
-            return sums.select(*keep, p.alias("p_positive"),
-                               F.when(p > 0.5, "positive").otherwise("negative").alias("sentiment"),
-                               F.greatest(p, 1.0 - p).alias("confidence"))
-        margin = F.col("s_coef") + F.lit(self.intercept)
+            margin = (F.col("_s_log_pos") + F.lit(self.log_prior_pos)) - (F.col("_s_log_neg") + F.lit(self.log_prior_neg))
+        else:
+            margin = F.col("_s_coef") + F.lit(self.intercept)
         if self.kind == "linear_svm":
             return sums.select(*keep, margin.alias("decision"),
                                F.when(margin > 0, "positive").otherwise("negative").alias("sentiment"))
@@ -121,11 +99,11 @@ class TextClassifier:
                    max_n=meta["max_n"], keep_tags=meta["keep_tags"], params=meta.get("params", {}))
 
 
-def training_rows(docs: DataFrame, vocabulary: DataFrame, key_col: str, label_col: str = "label",
+def training_rows(docs: DataFrame, vocabulary: DataFrame, keep: Sequence[str] = (), label_col: str = "label",
                   terms_col: str = "terms") -> DataFrame:
-    """Sparse TF-IDF rows ``(key, y, idx, val)`` with y = +1 for positive, -1 otherwise."""
-    labelled = docs.withColumn("y", F.when(F.col(label_col) == "positive", 1.0).otherwise(-1.0))
-    return sparse_rows(labelled, [key_col], vocabulary, terms_col, carry=["y"])
+    """The ``keep`` columns, ``features`` and ``y`` (+1 for positive, -1 otherwise) of every row."""
+    y = F.when(F.col(label_col) == "positive", 1.0).otherwise(-1.0).alias("y")
+    return with_features(docs.select(*keep, y, F.col(terms_col).alias("_found")), vocabulary, "_found").drop("_found")
 
 
 def _local(df: DataFrame) -> DataFrame:
@@ -138,10 +116,11 @@ def fit_linear_classifier(rows: DataFrame, vocabulary: DataFrame, kind: str = "l
                           C: float = 1.0, max_n: int = 2, keep_tags: bool = False,
                           max_iter: int = 500, tol: float = 1e-5) -> TextClassifier:
     """L2 logistic regression (intercept not penalised) or squared-hinge linear SVM
-    (intercept penalised like a weight) on sparse rows."""
+    (intercept penalised like a weight) on training rows, which the caller persists as
+    every step of the fit reads them."""
     dim = vocabulary.count()
     loss = "logistic" if kind == "logistic_regression" else "squared_hinge"
-    lm = fit_linear(rows, dim, loss=loss, C=C, penalize_intercept=(kind == "linear_svm"),
+    lm = fit_linear(rows.select("y", *index_and_weight()), dim, loss=loss, C=C, penalize_intercept=(kind == "linear_svm"),
                     max_iter=max_iter, tol=tol)
     spark = rows.sparkSession
     import pandas as pd
@@ -149,7 +128,7 @@ def fit_linear_classifier(rows: DataFrame, vocabulary: DataFrame, kind: str = "l
                                  "index INT, coef DOUBLE")
     terms = _local(vocabulary.select("term", "index", "idf").join(coef, "index").select("term", "index", "idf", "coef"))
     return TextClassifier(kind=kind, terms=terms, intercept=lm.intercept, max_n=max_n, keep_tags=keep_tags,
-                          params={"C": C, "iterations": lm.iterations, "converged": lm.converged})
+                          params={"C": C, "iterations": lm.iterations})
 
 
 def fit_naive_bayes(rows: DataFrame, vocabulary: DataFrame, smoothing: float = 1.0, max_n: int = 2,
@@ -163,7 +142,7 @@ def fit_naive_bayes(rows: DataFrame, vocabulary: DataFrame, smoothing: float = 1
     priors = rows.groupBy(cls.alias("c")).agg(F.count(F.lit(1)).alias("n")).collect()
     counts = {r["c"]: r["n"] for r in priors}
     n = sum(counts.values())
-    weights = (rows.select(cls.alias("c"), F.inline(F.arrays_zip(F.col("idx").alias("index"),
+    weights = (rows.select("y", *index_and_weight()).select(cls.alias("c"), F.inline(F.arrays_zip(F.col("idx").alias("index"),
                                                                  F.col("val").alias("w"))))
                .groupBy("index").pivot("c", ["neg", "pos"]).agg(F.sum("w")))
     table = vocabulary.select("term", "index", "idf").join(weights, "index", "left").select(

@@ -19,17 +19,17 @@ def relative_change_pct(cur: Column, ref: Column) -> Column:
     return F.when(ref > 0, F.round(F.abs(cur - ref) / ref * 100, 1)).otherwise(F.lit(0.0))
 
 
-def mean_length(df: DataFrame, text_col: str, alias: str) -> DataFrame:
-    """Mean raw length (code points) over non-null texts, one row."""
-    return df.where(F.col(text_col).isNotNull()).agg(F.avg(F.length(text_col)).cast("double").alias(alias))
+def mean_length(df: DataFrame, alias: str, length: str = "length(text)") -> DataFrame:
+    """Mean of ``length`` (an SQL expression, null for null texts) over all rows, one row."""
+    return df.agg(F.expr(f"cast(avg({length}) as double)").alias(alias))
 
 
-def length_drift(reference: DataFrame, current: DataFrame, text_col: str = "text",
-                 current_text_col: str | None = None, alert: float = 20.0) -> DataFrame:
+def length_drift(reference: DataFrame, current: DataFrame, reference_length: str = "length(text)",
+                 current_length: str = "length(text)", alert: float = 20.0) -> DataFrame:
     """Mean raw text length of both sides, relative change in % (one decimal) and
     ``alert`` above the threshold.  Two one-row aggregates joined."""
-    ref = mean_length(reference, text_col, "ref_mean")
-    cur = mean_length(current, current_text_col or text_col, "cur_mean")
+    ref = mean_length(reference, "ref_mean", reference_length)
+    cur = mean_length(current, "cur_mean", current_length)
     pct = relative_change_pct(F.col("cur_mean"), F.col("ref_mean"))
     return ref.crossJoin(cur).select("ref_mean", "cur_mean", pct.alias("pct"),
                                      st.length_status(pct, alert).alias("status"))

@@ -19,30 +19,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 LOSSES = ("logistic", "squared_hinge")
 
 
-def _flatten(idx_col, val_col):
-    lengths = np.fromiter((len(a) for a in idx_col), dtype=np.int64, count=len(idx_col))
-    if lengths.sum() == 0:
-        return lengths, np.zeros(0, dtype=np.int64), np.zeros(0)
-    flat_idx = np.concatenate([np.asarray(a, dtype=np.int64) for a in idx_col])
-    flat_val = np.concatenate([np.asarray(a, dtype=np.float64) for a in val_col])
-    return lengths, flat_idx, flat_val
-
-
-def margins(weights: np.ndarray, intercept: float, idx_col, val_col) -> np.ndarray:
-    """``w . x + b`` for a batch of sparse rows."""
-    lengths, flat_idx, flat_val = _flatten(idx_col, val_col)
-    rows = np.repeat(np.arange(len(lengths)), lengths)
-    return np.bincount(rows, weights=weights[flat_idx] * flat_val, minlength=len(lengths)) + intercept
-
-
-def _partial_gradient_fn(bc, loss: str, dim: int, dense: bool = False):
+def _partial_gradient_fn(bc, loss: str, dim: int):
     """The per-partition loss and gradient over Arrow record batches.  The sparse rows
     are read as flat value arrays and offsets (no per-row Python objects).  The
     function is self-contained (NumPy and PyArrow only) so it ships to Python workers
@@ -83,10 +66,6 @@ def _partial_gradient_fn(bc, loss: str, dim: int, dense: bool = False):
             gb += float(dm.sum())
             if len(flat_idx):
                 grad += np.bincount(flat_idx, weights=dm[rows] * flat_val, minlength=dim)
-        if dense:
-            blob = np.concatenate([grad, [gb, total]]).tobytes()
-            yield pa.RecordBatch.from_pydict({"blob": [blob]}, schema=pa.schema([("blob", pa.binary())]))
-            return
         nz = np.nonzero(grad)[0]
         keys = np.concatenate([nz, np.array([dim, dim + 1])]).astype(np.int64)
         vals = np.concatenate([grad[nz], np.array([gb, total])])
@@ -94,44 +73,33 @@ def _partial_gradient_fn(bc, loss: str, dim: int, dense: bool = False):
     return run
 
 
-# With at most this many partitions, each partition's gradient goes straight to the
-# driver (one stage per step); with more, partial gradients are summed by a keyed
-# aggregation first, so the driver receives one vector whatever the partition count.
-DIRECT_REDUCE_PARTITIONS = 64
-
-
 @dataclass
 class LinearModel:
     weights: np.ndarray
     intercept: float
     loss: str
     iterations: int
-    converged: bool
 
 
 def fit_linear(train: DataFrame, dim: int, loss: str = "logistic", C: float = 1.0,
                penalize_intercept: bool = False, max_iter: int = 500, tol: float = 1e-5,
                history: int = 30) -> LinearModel:
-    """Fit ``w`` (length ``dim``) and ``b`` on rows ``(y, idx, val)`` with y in {-1, +1}."""
+    """Fit ``w`` (length ``dim``) and ``b`` on rows ``(y, idx, val)`` with y in {-1, +1}.
+
+    Every step reads ``train`` once, so the caller should have persisted what it comes from.
+    A fit that does not converge within ``max_iter`` steps raises."""
     if loss not in LOSSES:
         raise ValueError(f"loss must be one of {LOSSES}")
-    data = train.select(F.col("y").cast("double").alias("y"), "idx", "val").persist(StorageLevel.MEMORY_AND_DISK)
+    data = train.select(F.col("y").cast("double").alias("y"), "idx", "val")
     sc = train.sparkSession.sparkContext
 
-    direct = data.rdd.getNumPartitions() <= DIRECT_REDUCE_PARTITIONS
-
     def evaluate(theta: np.ndarray):
         bc = sc.broadcast(theta)
         g = np.zeros(dim + 2)
         try:
-            if direct:
-                blobs = data.mapInArrow(_partial_gradient_fn(bc, loss, dim, dense=True), "blob BINARY").collect()
-                for r in blobs:
-                    g += np.frombuffer(r["blob"], dtype=np.float64)
-            else:
-                parts = data.mapInArrow(_partial_gradient_fn(bc, loss, dim), "k LONG, g DOUBLE")
-                for r in parts.groupBy("k").agg(F.sum("g").alias("g")).collect():
-                    g[r["k"]] = r["g"]
+            parts = data.mapInArrow(_partial_gradient_fn(bc, loss, dim), "k LONG, g DOUBLE")
+            sums = parts.groupBy("k").agg(F.sum("g").alias("g")).toPandas()
+            g[sums["k"].to_numpy()] = sums["g"].to_numpy()
         finally:
             bc.unpersist()
         w, b = theta[:dim], theta[dim]
@@ -151,11 +119,10 @@ def fit_linear(train: DataFrame, dim: int, loss: str = "logistic", C: float = 1.
     for r in col_sq:
         diag[r["i"]] += C * curvature * r["s"]
     diag[dim] = C * curvature * max(n_rows, 1) + (1.0 if penalize_intercept else 0.0)
-    try:
-        theta, iters, ok = _lbfgs(evaluate, np.zeros(dim + 1), max_iter, tol, history, 1.0 / diag)
-    finally:
-        data.unpersist()
-    return LinearModel(theta[:dim].copy(), float(theta[dim]), loss, iters, ok)
+    theta, iters, ok = _lbfgs(evaluate, np.zeros(dim + 1), max_iter, tol, history, 1.0 / diag)
+    if not ok:
+        raise RuntimeError(f"The {loss} fit has not converged after {iters} steps; allow more with max_iter")
+    return LinearModel(theta[:dim].copy(), float(theta[dim]), loss, iters)
 
 
 def _lbfgs(evaluate, x0: np.ndarray, max_iter: int, tol: float, m: int, inv_diag: np.ndarray | None = None):

@@ -1,10 +1,9 @@
 """TF-IDF features over words and word n-grams.
 
 A vocabulary holds at most ``max_features`` terms, so it is small, collected once
-after fitting and broadcast into joins; its size bound is the feature limit,
-not the data.  Documents are featurised in long form ``(key, term, weight)``:
-the text rows are hash-partitioned on the key once, and the per-term counts,
-the L2 norm and the weights are computed inside those partitions.
+after fitting and sent to all executors; its size bound is the feature limit,
+not the data.  Documents are featurised row by row with MLlib's own narrow
+transformers, so neither their texts nor their terms are shuffled or sorted.
 """
 
 from __future__ import annotations
@@ -13,7 +12,9 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
+from pyspark.ml.linalg import DenseVector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
@@ -46,7 +47,7 @@ def n_words_in(term) -> "F.Column":
     return F.size(F.split(term, " "))
 
 
-def select_vocabulary(stats: DataFrame, n_docs: int, max_features: int | None,
+def select_vocabulary(stats: DataFrame, n_docs: int, max_features: int,
                       max_n: int | None = None) -> DataFrame:
     """The ``max_features`` terms with the largest ``tf`` (ties by term in byte order),
     indexed from 0 in that order, with ``idf = ln((1 + N) / (1 + df)) + 1``.
@@ -55,9 +56,7 @@ def select_vocabulary(stats: DataFrame, n_docs: int, max_features: int | None,
     are collected (bounded by ``max_features``) and returned as a local table."""
     if max_n is not None:
         stats = stats.where(n_words_in(F.col("term")) <= max_n)
-    ordered = stats.orderBy(F.desc("tf"), F.col("term"))
-    if max_features is not None:
-        ordered = ordered.limit(max_features)
+    ordered = stats.orderBy(F.desc("tf"), F.col("term")).limit(max_features)
     picked = ordered.select("term", "tf", "df").toPandas()
     picked["index"] = range(len(picked))
     picked["idf"] = np.log((1.0 + n_docs) / (1.0 + picked["df"].astype("float64"))) + 1.0
@@ -66,12 +65,7 @@ def select_vocabulary(stats: DataFrame, n_docs: int, max_features: int | None,
     return spark.createDataFrame(picked[["term", "index", "tf", "df", "idf"]], VOCAB_SCHEMA)
 
 
-def _idf(n_docs: int, df: int) -> float:
-    import math
-    return math.log((1.0 + n_docs) / (1.0 + df)) + 1.0
-
-
-def fit_vocabulary(docs: DataFrame, max_features: int | None = 10_000, terms_col: str = "terms",
+def fit_vocabulary(docs: DataFrame, max_features: int = 10_000, terms_col: str = "terms",
                    max_n: int | None = None) -> DataFrame:
     """Fit ``(term, index, tf, df, idf)`` on documents that carry a term array.
     ``N`` counts every document, those without any term included."""
@@ -86,49 +80,32 @@ def term_counts(docs: DataFrame, key_cols: Sequence[str], terms_col: str = "term
     return exploded.groupBy(*keys, "term").agg(F.count(F.lit(1)).alias("count"))
 
 
+def with_features(docs: DataFrame, vocabulary: DataFrame, terms_col: str = "terms") -> DataFrame:
+    """Adds ``features``, the L2-normalised TF-IDF vector of each row's terms over the
+    vocabulary.  Rows without a known term, or with null terms, get the zero vector."""
+    vocab = vocabulary.select("term", "idf", "index").orderBy("index").collect()
+    out = docs.withColumn("_terms", F.coalesce(terms_col, F.array().cast("array<string>")))
+    stages = [
+        CountVectorizerModel.from_vocabulary([r["term"] for r in vocab], inputCol="_terms", outputCol="_counts"),
+        ElementwiseProduct(scalingVec=DenseVector([r["idf"] for r in vocab]), inputCol="_counts", outputCol="_scaled"),
+        Normalizer(p=2.0, inputCol="_scaled", outputCol="features"),
+    ]
+    for stage in stages:
+        out = stage.transform(out)
+    return out.drop("_terms", "_counts", "_scaled")
+
+
+def index_and_weight(features: str = "features") -> list[Column]:
+    """The entries of a sparse vector column: ``idx`` (term indices, ascending) and ``val``."""
+    vector = F.unwrap_udt(features)
+    return [vector["indices"].alias("idx"), vector["values"].alias("val")]
+
+
 def tfidf_long(docs: DataFrame, key_cols: Sequence[str], vocabulary: DataFrame,
                terms_col: str = "terms") -> DataFrame:
     """L2-normalised TF-IDF weights ``(key..., term, index, weight)`` of known terms.
-
-    The documents are hash-partitioned on the key first, so the term counts,
-    the per-document norm and the weights need no further shuffle.  A document
-    without a known term has no rows (a zero vector)."""
-    keys = list(key_cols)
-    vocab = F.broadcast(vocabulary.select("term", "index", "idf"))
-    parted = docs.select(*keys, terms_col).repartition(*keys)
-    known = parted.select(*keys, F.explode(terms_col).alias("term")).join(vocab, "term")
-    counts = known.groupBy(*keys, "term", "index", "idf").agg(F.count(F.lit(1)).alias("count"))
-    raw = counts.withColumn("raw", F.col("count") * F.col("idf"))
-    norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy(*keys)))
-    return raw.select(*keys, "term", "index", (F.col("raw") / norm).alias("weight"))
-
-
-def sparse_rows(docs: DataFrame, key_cols: Sequence[str], vocabulary: DataFrame,
-                terms_col: str = "terms", carry: Sequence[str] = ()) -> DataFrame:
-    """One row per document: ``idx`` (term indices, ascending) and ``val`` (L2-normalised
-    TF-IDF weights), plus the ``carry`` columns.  Documents without a known term keep
-    a row with empty arrays, so they are still scored."""
-    keys = list(key_cols)
-    carry = [c for c in carry if c not in keys]
-    vocab = F.broadcast(vocabulary.select("term", "index", "idf"))
-    parted = docs.select(*keys, *carry, terms_col).repartition(*keys)
-    exploded = parted.select(*keys, *carry, F.explode_outer(terms_col).alias("term"))
-    known = exploded.join(vocab, "term", "left")
-    counts = known.groupBy(*keys, "index").agg(
-        *[F.first(c).alias(c) for c in carry],
-        F.count(F.lit(1)).alias("count"), F.first("idf").alias("idf"))
-    raw = F.col("count") * F.col("idf")
-    entries = counts.withColumn(
-        "_e", F.when(F.col("index").isNotNull(), F.struct(F.col("index").alias("i"), raw.alias("v"))))
-    # The squared norm is an aggregate output, so the lambda below only reads a column.
-    per_doc = entries.groupBy(*keys).agg(
-        *[F.first(c).alias(c) for c in carry],
-        F.array_sort(F.collect_list("_e")).alias("_es"),
-        F.sum(F.when(F.col("index").isNotNull(), raw * raw)).alias("_n2"),
-    )
-    per_doc = per_doc.withColumn("_norm", F.sqrt("_n2"))
-    return per_doc.select(
-        *keys, *carry,
-        F.transform("_es", lambda e: e["i"]).alias("idx"),
-        F.transform("_es", lambda e: e["v"] / F.col("_norm")).alias("val"),
-    )
+    A document without a known term has no rows (a zero vector)."""
+    rows = with_features(docs.select(*key_cols, terms_col), vocabulary, terms_col).select(*key_cols, *index_and_weight())
+    entries = rows.select(*key_cols, F.inline(F.arrays_zip(F.col("idx").alias("index"), F.col("val").alias("weight"))))
+    return (entries.join(F.broadcast(vocabulary.select("term", "index")), "index")
+            .select(*key_cols, "term", "index", "weight"))

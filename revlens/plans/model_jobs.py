@@ -1,14 +1,14 @@
 """Sentiment vocabulary, classifiers, scoring and drift jobs.
 
-The sentiment model of ``train_sentiment_model`` is trained once per table folder
-and session, saved below the work folder, and reused by the scoring and drift
-jobs, which load it from its saved location.
+The sentiment model of ``train_sentiment_model`` is saved below the work folder and
+recorded in the runs table.  The scoring and drift jobs of any session that shares the
+folder load the newest model trained on the reviews as they are now, and train one
+only where there is none.
 """
 
 from __future__ import annotations
 
 import datetime
-import hashlib
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from revlens.functions.text import clean_text, terms as terms_expr
 from revlens.operators import classify as clf
 from revlens.operators import drift
+from revlens.operators.forest import fit_forest_classifier
 from revlens.operators import requests as rq
 from revlens.functions.hashing import is_test_flag
 from revlens.operators.sampling import mark_test_rows
@@ -26,7 +27,7 @@ from revlens.operators.tfidf import (fit_vocabulary, select_vocabulary, term_cou
 from revlens.plans.request_jobs import CURRENT_TEXTS_CTE, current_texts_of, unknown_words
 from revlens.plans.text_jobs import LABEL_SQL, REVIEW_COLUMNS, SEED, clean_sql, label_column
 from revlens.session import fresh_dir, work_dir
-from revlens.sources.tables import read_table, spread
+from revlens.sources.tables import path_status, read_table, spread, table_version
 
 MAX_FEATURES = 10_000
 COMPARE_FEATURES = 5_000
@@ -37,14 +38,13 @@ C = 1.0
 # -- corpora ------------------------------------------------------------------------
 def review_corpus(spark: SparkSession, base: str, max_n: int = MAX_N) -> DataFrame:
     """Labelled reviews (text present, label 1 or 2) with ``label``, ``clean``, ``terms``,
-    the repeatable ``is_test`` flag and a row key ``doc``."""
+    and the repeatable ``is_test`` flag."""
     reviews = read_table(spark, base, "reviews")
     flagged = mark_test_rows(reviews, SEED, REVIEW_COLUMNS)
     rows = spread(flagged.where(F.col("text").isNotNull() & F.col("sentiment").isin(1, 2)))
     return (rows.withColumn("label", label_column())
             .withColumn("clean", clean_text("text"))
-            .withColumn("terms", terms_expr("clean", max_n))
-            .withColumn("doc", F.monotonically_increasing_id()))
+            .withColumn("terms", terms_expr("clean", max_n)))
 
 
 def predict_texts(spark: SparkSession, base: str) -> DataFrame:
@@ -147,17 +147,15 @@ FROM scored"""
 
 
 # -- vocabulary and features ------------------------------------------------------------
-_VOCABULARIES: dict[tuple[str, str], DataFrame] = {}
+_VOCABULARIES: dict[tuple[str, str, str], DataFrame] = {}
 
 
 def fit_review_vocabulary(spark: SparkSession, base: str) -> DataFrame:
     """The 10,000 most frequent words and word pairs of all labelled reviews, with idf.
-    Fitted once per table folder and session; the result is a small local table."""
-    key = (spark.sparkContext.applicationId, base)
+    Fitted once per session for each state of the reviews; the result is a small local table."""
+    key = (spark.sparkContext.applicationId, base, table_version(spark, base, "reviews"))
     if key not in _VOCABULARIES:
-        corpus = review_corpus(spark, base).persist(StorageLevel.MEMORY_AND_DISK)
-        _VOCABULARIES[key] = fit_vocabulary(corpus, MAX_FEATURES)
-        corpus.unpersist()
+        _VOCABULARIES[key] = fit_vocabulary(review_corpus(spark, base), MAX_FEATURES)
     return _VOCABULARIES[key]
 
 
@@ -195,7 +193,7 @@ def client_vocabulary_drift(spark: SparkSession, base: str) -> DataFrame:
 # -- classifiers on all labelled reviews -------------------------------------------------
 def _full_training(spark: SparkSession, base: str):
     vocab = fit_review_vocabulary(spark, base)
-    rows = clf.training_rows(review_corpus(spark, base), vocab, "doc").persist(StorageLevel.MEMORY_AND_DISK)
+    rows = clf.training_rows(review_corpus(spark, base), vocab).persist(StorageLevel.MEMORY_AND_DISK)
     return vocab, rows
 
 
@@ -237,19 +235,16 @@ class TrainedModel:
     metrics: dict
 
 
-_TRAINED: dict[tuple[str, str], TrainedModel] = {}
-
-
-def _digest(text: str) -> str:
-    return hashlib.sha1(text.encode()).hexdigest()[:12]
-
-
 def model_path(spark: SparkSession, base: str) -> str:
-    """Where this session's sentiment model for ``base`` is saved (training first if needed)."""
-    key = (spark.sparkContext.applicationId, base)
-    if key not in _TRAINED:
-        train_sentiment(spark, base)
-    return _TRAINED[key].path
+    """Where the newest sentiment model trained on the present reviews is saved, by whatever
+    session; one is trained first if there is none."""
+    if path_status(spark, runs_path(spark)):
+        folder = work_dir(spark, "models", "sentiment", table_version(spark, base, "reviews")) + "/"
+        fitting = (F.col("model_path").startswith(folder)) & (F.col("params")["max_features"] == str(MAX_FEATURES))
+        newest = spark.read.parquet(runs_path(spark)).where(fitting).agg(F.max_by("model_path", "logged_at").alias("path")).first()
+        if newest["path"]:
+            return newest["path"]
+    return train_sentiment(spark, base).path
 
 
 def runs_path(spark: SparkSession) -> str:
@@ -268,41 +263,37 @@ def append_run(spark: SparkSession, experiment: str, run_name: str, params: dict
     return row
 
 
+def fit_and_test(corpus: DataFrame, max_features: int = MAX_FEATURES) -> tuple[clf.TextClassifier, dict]:
+    """L2 logistic regression on any labelled texts, and its quality on those set apart.
+
+    ``corpus`` has ``label`` (positive or negative), ``terms`` and ``is_test``.  Vocabulary, idf
+    and model are learned from the rows that are not for testing.  Features are computed once."""
+    vocab = fit_vocabulary(corpus.where(~F.col("is_test")), max_features)
+    rows = clf.training_rows(corpus, vocab, ["label", "is_test"]).persist(StorageLevel.MEMORY_AND_DISK)
+    model = clf.fit_linear_classifier(rows.where(~F.col("is_test")), vocab, "logistic_regression", C)
+    m = clf.binary_metrics(model.score_features(rows.where("is_test"), ["label"])).first()
+    n = {r["is_test"]: r["count"] for r in rows.groupBy("is_test").count().collect()}
+    rows.unpersist()
+    return model, {"n_train": n.get(False, 0), "n_test": n.get(True, 0), "n_terms": vocab.count(),
+                   "accuracy": m["accuracy"], "f1": m["f1"]}
+
+
 def train_sentiment(spark: SparkSession, base: str, experiment: str = "sentiment",
                     run_name: str = "logistic_regression", max_features: int = MAX_FEATURES) -> TrainedModel:
-    """Clean, label, split 80/20, fit vocabulary and idf on the training part, fit L2
-    logistic regression, evaluate on the test part, save the model and log the run."""
-    corpus = review_corpus(spark, base).persist(StorageLevel.MEMORY_AND_DISK)
-    train = corpus.where(~F.col("is_test"))
-    vocab = fit_vocabulary(train, max_features)
-    rows = clf.training_rows(train, vocab, "doc").persist(StorageLevel.MEMORY_AND_DISK)
-    model = clf.fit_linear_classifier(rows, vocab, "logistic_regression", C)
-    rows.unpersist()
-    test = corpus.where(F.col("is_test"))
-    scored = model.score(test, ["doc"], "text", carry=["label"])
-    m = clf.binary_metrics(scored).first()
-    counts = corpus.groupBy("is_test").count().collect()
-    n = {r["is_test"]: r["count"] for r in counts}
-    corpus.unpersist()
-    metrics = {"n_train": n.get(False, 0), "n_test": n.get(True, 0), "n_terms": vocab.count(),
-               "accuracy": m["accuracy"], "f1": m["f1"]}
-    path = fresh_dir(spark, "models", "sentiment", _digest(base))
-    model.save(path)
+    """Clean, label and split the reviews 80/20, fit and evaluate, save the model and log the run."""
+    version = table_version(spark, base, "reviews")
+    model, metrics = fit_and_test(review_corpus(spark, base), max_features)
+    path = model.save(fresh_dir(spark, "models", "sentiment", version))
     append_run(spark, experiment, run_name,
                {"model": "logistic_regression", "max_features": max_features, "ngram_range": "1,2",
                 "table": "reviews", "C": 1},
-               {"accuracy": m["accuracy"], "f1": m["f1"]}, path)
-    trained = TrainedModel(model, path, metrics)
-    _TRAINED[(spark.sparkContext.applicationId, base)] = trained
-    return trained
+               {"accuracy": metrics["accuracy"], "f1": metrics["f1"]}, path)
+    return TrainedModel(model, path, metrics)
 
 
 def sentiment_model(spark: SparkSession, base: str) -> clf.TextClassifier:
-    """The saved sentiment model for ``base``, trained first if this session has none."""
-    key = (spark.sparkContext.applicationId, base)
-    if key not in _TRAINED:
-        train_sentiment(spark, base)
-    return clf.TextClassifier.load(spark, _TRAINED[key].path)
+    """The saved sentiment model for the present reviews, trained first if there is none."""
+    return clf.TextClassifier.load(spark, model_path(spark, base))
 
 
 def train_sentiment_model(spark: SparkSession, base: str) -> DataFrame:
@@ -324,36 +315,33 @@ def training_run_record(spark: SparkSession, base: str) -> DataFrame:
 
 def classification_metrics(spark: SparkSession, base: str) -> DataFrame:
     """Naive Bayes fitted on the training part, confusion counts and quality on the test part."""
-    corpus = review_corpus(spark, base).persist(StorageLevel.MEMORY_AND_DISK)
-    train = corpus.where(~F.col("is_test"))
-    vocab = fit_vocabulary(train, MAX_FEATURES)
-    rows = clf.training_rows(train, vocab, "doc").persist(StorageLevel.MEMORY_AND_DISK)
-    model = clf.fit_naive_bayes(rows, vocab)
+    corpus = review_corpus(spark, base)
+    vocab = fit_vocabulary(corpus.where(~F.col("is_test")), MAX_FEATURES)
+    rows = clf.training_rows(corpus, vocab, ["label", "is_test"]).persist(StorageLevel.MEMORY_AND_DISK)
+    model = clf.fit_naive_bayes(rows.where(~F.col("is_test")), vocab)
+    metrics = clf.binary_metrics(model.score_features(rows.where("is_test"), ["label"])).first()
     rows.unpersist()
-    scored = model.score(corpus.where(F.col("is_test")), ["doc"], "text", carry=["label"])
-    return clf.binary_metrics(scored)
+    return spark.createDataFrame([metrics], "tp BIGINT, fp BIGINT, fn BIGINT, tn BIGINT, accuracy DOUBLE, f1 DOUBLE")
 
 
 # -- scoring and drift with the sentiment model -------------------------------------------------
-def scored_current(spark: SparkSession, base: str, model: clf.TextClassifier | None = None,
-                   carry=("client_id",)) -> DataFrame:
-    model = model or sentiment_model(spark, base)
-    return model.score(current_texts_of(spark, base), ["request_id", "position"], "text", carry=list(carry))
+def scored_current(spark: SparkSession, base: str, keep=()) -> DataFrame:
+    return sentiment_model(spark, base).score(current_texts_of(spark, base), keep)
 
 
 def prediction_drift(spark: SparkSession, base: str) -> DataFrame:
     """Shares of positive and negative predictions over the API texts, with a status."""
-    return drift.prediction_mix(scored_current(spark, base, carry=()))
+    return drift.prediction_mix(scored_current(spark, base))
 
 
 def confidence_drift(spark: SparkSession, base: str) -> DataFrame:
     """Mean and min confidence over the API texts and the share below 0.70."""
-    return drift.confidence_drift(scored_current(spark, base, carry=()))
+    return drift.confidence_drift(scored_current(spark, base))
 
 
 def client_prediction_mix(spark: SparkSession, base: str) -> DataFrame:
     """Prediction mix and mean confidence per calling client (null is a client)."""
-    mix = drift.prediction_mix(scored_current(spark, base), by=["client_id"],
+    mix = drift.prediction_mix(scored_current(spark, base, ["client_id"]), by=["client_id"],
                                extra={"mean_confidence": F.avg("confidence")})
     return mix.select("client_id", F.col("n").alias("n_texts"), "pct_positive", "mean_confidence", "status")
 
@@ -368,7 +356,7 @@ def score_batch_requests(spark: SparkSession, base: str) -> DataFrame:
                          F.posexplode("texts").alias("position", "text"))
     texts = texts.withColumn("position", F.col("position").cast("int")).withColumn("preview",
                                                                                   F.substring("text", 1, 80))
-    scored = model.score(texts, ["request_id", "position"], "text", carry=["preview", "batch_total"])
+    scored = model.score(texts, ["request_id", "position", "preview", "batch_total"])
     return scored.select("request_id", "position", "sentiment", F.round("confidence", 4).alias("confidence"),
                          "preview", "batch_total")
 
@@ -379,60 +367,57 @@ def _stack(df: DataFrame, check: str, metrics: list[str]) -> DataFrame:
     return df.select(F.lit(check).alias("check"), F.inline(entries), "status")
 
 
-def drift_report(spark: SparkSession, base: str, report_path: str | None = None) -> DataFrame:
-    """Volumes, prediction mix, length, unknown vocabulary and confidence of the API
-    texts against the labelled reviews, one row per (check, metric), written as a table.
+def compare_texts(reference: DataFrame, current: DataFrame, model: clf.TextClassifier, path: str) -> DataFrame:
+    """The drift report of any two frames with a ``text``: volumes, prediction mix, length,
+    unknown vocabulary and confidence, one row per (check, metric), written to ``path``.
 
-    The current texts are scored once and the scores persisted for all checks."""
-    model = sentiment_model(spark, base)
-    reviews = read_table(spark, base, "reviews").where(F.col("text").isNotNull())
-    current = current_texts_of(spark, base).persist(StorageLevel.MEMORY_AND_DISK)
-    scored = model.score(current, ["request_id", "position"], "text").persist(StorageLevel.MEMORY_AND_DISK)
-    volume = reviews.agg(F.count(F.lit(1)).alias("n_reference")).crossJoin(
-        current.agg(F.count(F.lit(1)).alias("n_current"))).withColumn("status", F.lit("ok"))
+    The current texts are scored once and persisted with their scores for all checks."""
+    reference, current = (texts.where(F.col("text").isNotNull()) for texts in (reference, current))
+    scored = model.score(current, ["text"]).persist(StorageLevel.MEMORY_AND_DISK)
+    volume = reference.agg(F.count(F.lit(1)).alias("n_reference")).crossJoin(
+        scored.agg(F.count(F.lit(1)).alias("n_current"))).withColumn("status", F.lit("ok"))
     parts = [
         _stack(volume, "volume", ["n_reference", "n_current"]),
         _stack(drift.prediction_mix(scored), "prediction", ["pct_positive", "pct_negative"]),
-        _stack(drift.length_drift(reviews, current), "length", ["ref_mean", "cur_mean", "pct"]),
-        _stack(drift.vocabulary_drift(current, model.terms, n_examples=0), "vocabulary",
+        _stack(drift.length_drift(reference, scored), "length", ["ref_mean", "cur_mean", "pct"]),
+        _stack(drift.vocabulary_drift(scored, model.terms, n_examples=0), "vocabulary",
                ["n_words", "n_unknown", "pct"]),
         _stack(drift.confidence_drift(scored), "confidence", ["mean", "min", "pct_low"]),
     ]
     report = parts[0]
     for p in parts[1:]:
         report = report.unionByName(p)
-    path = report_path or fresh_dir(spark, "reports", "drift_report")
     report.write.mode("errorifexists").parquet(path)
     scored.unpersist()
-    current.unpersist()
-    return spark.read.parquet(path)
+    return reference.sparkSession.read.parquet(path)
+
+
+def drift_report(spark: SparkSession, base: str, report_path: str | None = None) -> DataFrame:
+    """The drift report of the API texts against the reviews."""
+    return compare_texts(read_table(spark, base, "reviews"), current_texts_of(spark, base), sentiment_model(spark, base),
+                         report_path or fresh_dir(spark, "reports", "drift_report"))
 
 
 # -- comparisons -------------------------------------------------------------------------------
 def compare_classifiers(spark: SparkSession, base: str, rf_trees: int = 100, rf_depth: int = 20) -> DataFrame:
     """Four classifiers on one split with TF-IDF over 5,000 terms, featurised once:
     accuracy and positive-class F1 at 4 decimals, ranked by accuracy."""
-    from revlens.operators.forest import fit_forest_classifier
-    corpus = review_corpus(spark, base).persist(StorageLevel.MEMORY_AND_DISK)
-    train = corpus.where(~F.col("is_test"))
-    test = corpus.where(F.col("is_test"))
-    vocab = fit_vocabulary(train, COMPARE_FEATURES)
-    rows = clf.training_rows(train, vocab, "doc").persist(StorageLevel.MEMORY_AND_DISK)
-    results = []
+    corpus = review_corpus(spark, base)
+    vocab = fit_vocabulary(corpus.where(~F.col("is_test")), COMPARE_FEATURES)
+    rows = clf.training_rows(corpus, vocab, ["label", "is_test"]).persist(StorageLevel.MEMORY_AND_DISK)
+    train, test = rows.where(~F.col("is_test")), rows.where("is_test")
     models = {
-        "logistic_regression": clf.fit_linear_classifier(rows, vocab, "logistic_regression", C),
-        "linear_svm": clf.fit_linear_classifier(rows, vocab, "linear_svm", C),
-        "naive_bayes": clf.fit_naive_bayes(rows, vocab),
+        "logistic_regression": clf.fit_linear_classifier(train, vocab, "logistic_regression", C),
+        "linear_svm": clf.fit_linear_classifier(train, vocab, "linear_svm", C),
+        "naive_bayes": clf.fit_naive_bayes(train, vocab),
     }
-    for name, model in models.items():
-        scored = model.score(test, ["doc"], "text", carry=["label"])
+    predicted = {name: model.score_features(test, ["label"]) for name, model in models.items()}
+    predicted["random_forest"] = fit_forest_classifier(train, test, rf_trees, rf_depth, SEED)
+    results = []
+    for name, scored in predicted.items():
         m = clf.binary_metrics(scored).first()
         results.append((name, m["accuracy"], m["f1"]))
-    forest_pred = fit_forest_classifier(train, test, vocab, rf_trees, rf_depth, SEED)
-    m = clf.binary_metrics(forest_pred).first()
-    results.append(("random_forest", m["accuracy"], m["f1"]))
     rows.unpersist()
-    corpus.unpersist()
     ranked = sorted(results, key=lambda r: (-r[1], r[0]))
     data = [(name, round(float(acc), 4), round(float(f1), 4), i + 1) for i, (name, acc, f1) in enumerate(ranked)]
     return spark.createDataFrame(data, "model STRING, accuracy DOUBLE, f1 DOUBLE, rank INT")
@@ -446,26 +431,24 @@ def compare_tfidf_settings(spark: SparkSession, base: str) -> DataFrame:
     statistics (up to three-word terms) are counted once and shared; each setting
     selects its own vocabulary from them and logs one run record."""
     top_n = max(n for _, n in TFIDF_SETTINGS)
-    corpus = review_corpus(spark, base, max_n=top_n).persist(StorageLevel.MEMORY_AND_DISK)
+    corpus = review_corpus(spark, base, max_n=top_n)
     train = corpus.where(~F.col("is_test"))
-    test = corpus.where(F.col("is_test"))
     stats = term_statistics(train).persist(StorageLevel.MEMORY_AND_DISK)
     n_train = train.count()
     out = []
     for max_features, max_n in TFIDF_SETTINGS:
         vocab = select_vocabulary(stats, n_train, max_features, max_n)
-        docs = train.withColumn("terms", terms_expr("clean", max_n))
-        rows = clf.training_rows(docs, vocab, "doc").persist(StorageLevel.MEMORY_AND_DISK)
-        model = clf.fit_linear_classifier(rows, vocab, "logistic_regression", C, max_n=max_n)
+        docs = corpus.withColumn("terms", terms_expr("clean", max_n))
+        rows = clf.training_rows(docs, vocab, ["label", "is_test"]).persist(StorageLevel.MEMORY_AND_DISK)
+        model = clf.fit_linear_classifier(rows.where(~F.col("is_test")), vocab, "logistic_regression", C, max_n=max_n)
+        m = clf.binary_metrics(model.score_features(rows.where("is_test"), ["label"])).first()
         rows.unpersist()
-        m = clf.binary_metrics(model.score(test, ["doc"], "text", carry=["label"])).first()
         out.append((max_features, max_n, float(m["accuracy"]), float(m["f1"])))
         append_run(spark, "sentiment_tfidf_settings", f"features_{max_features}_ngrams_{max_n}",
                    {"model": "logistic_regression", "max_features": max_features, "ngram_range": f"1,{max_n}",
                     "table": "reviews", "C": 1},
                    {"accuracy": m["accuracy"], "f1": m["f1"]}, "")
     stats.unpersist()
-    corpus.unpersist()
     return spark.createDataFrame(out, "max_features BIGINT, max_n INT, accuracy DOUBLE, f1 DOUBLE")
 
 
@@ -476,16 +459,7 @@ def english_document_classifier(spark: SparkSession, base: str) -> DataFrame:
     docs = (docs.withColumn("label", F.when(F.col("lang") == "en", "positive").otherwise("negative"))
             .withColumn("clean", clean_text("text"))
             .withColumn("terms", terms_expr("clean", MAX_N))
-            .withColumn("is_test", is_test_flag(SEED, "doc_id"))
-            .persist(StorageLevel.MEMORY_AND_DISK))
-    train = docs.where(~F.col("is_test"))
-    test = docs.where(F.col("is_test"))
-    vocab = fit_vocabulary(train, MAX_FEATURES)
-    rows = clf.training_rows(train, vocab, "doc_id").persist(StorageLevel.MEMORY_AND_DISK)
-    model = clf.fit_linear_classifier(rows, vocab, "logistic_regression", C)
-    rows.unpersist()
-    m = clf.binary_metrics(model.score(test, ["doc_id"], "text", carry=["label"])).first()
-    n = {r["is_test"]: r["count"] for r in docs.groupBy("is_test").count().collect()}
-    docs.unpersist()
-    return spark.createDataFrame([(n.get(False, 0), n.get(True, 0), float(m["accuracy"]), float(m["f1"]))],
+            .withColumn("is_test", is_test_flag(SEED, "doc_id")))
+    _, m = fit_and_test(docs)
+    return spark.createDataFrame([(m["n_train"], m["n_test"], float(m["accuracy"]), float(m["f1"]))],
                                  "n_train BIGINT, n_test BIGINT, accuracy DOUBLE, f1 DOUBLE")

@@ -86,7 +86,7 @@ FROM current_texts GROUP BY client_id"""
 
 def request_length_by_client(spark: SparkSession, base: str) -> DataFrame:
     """Raw text length statistics per calling client (null is a client)."""
-    texts = current_texts_of(spark, base).withColumn("length", F.length("text").cast("long"))
+    texts = rq.current_lengths(requests_log(spark, base))
     return texts.groupBy("client_id").agg(
         F.count(F.lit(1)).alias("total"), F.round(F.avg("length"), 2).alias("mean"),
         F.min("length").alias("min"), F.max("length").alias("max"))
@@ -94,7 +94,7 @@ def request_length_by_client(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_length_quartiles(spark: SparkSession, base: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate quartiles of raw text length per endpoint (rank error n / accuracy)."""
-    texts = current_texts_of(spark, base).withColumn("length", F.length("text").cast("long"))
+    texts = rq.current_lengths(requests_log(spark, base))
     q = F.percentile_approx("length", [0.25, 0.5, 0.75], accuracy)
     return texts.groupBy("endpoint").agg(F.count(F.lit(1)).alias("n"), q.alias("q")).select(
         "endpoint", "n", F.col("q")[0].cast("long").alias("q1"), F.col("q")[1].cast("long").alias("median"),
@@ -129,10 +129,9 @@ def approx_top_request_words(spark: SparkSession, base: str, k: int = 20) -> Dat
 
 def unknown_words(current: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Current words (one-letter included) not in the vocabulary, with occurrences."""
-    occ = current.select(F.explode(words(clean_text("text"))).alias("word"))
-    vocab = vocabulary.select(F.col("term").alias("word"))
-    return (occ.join(F.broadcast(vocab), "word", "left_anti")
-            .groupBy("word").agg(F.count(F.lit(1)).alias("n_occurrences")))
+    counts = (current.select(F.explode(words(clean_text("text"))).alias("word"))
+              .groupBy("word").agg(F.count(F.lit(1)).alias("n_occurrences")))
+    return counts.join(F.broadcast(vocabulary.select(F.col("term").alias("word"))), "word", "left_anti")
 
 
 LENGTH_DRIFT_SQL = f"""
@@ -148,7 +147,8 @@ FROM r, c"""
 
 def length_drift(spark: SparkSession, base: str) -> DataFrame:
     """Mean raw length of API texts against the reviews, with the 20 % alert."""
-    return drift.length_drift(read_table(spark, base, "reviews"), current_texts_of(spark, base))
+    return drift.length_drift(read_table(spark, base, "reviews"), rq.current_lengths(requests_log(spark, base)),
+                              current_length="length")
 
 
 DOCUMENT_CONVERSATION_LENGTH_DRIFT_SQL = """

@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(base: str, name: str) -> str:
@@ -28,10 +29,12 @@ def path_status(spark: SparkSession, path: str):
     return found[0] if found else None
 
 
-def register_views(spark: SparkSession, base: str, *names: str) -> None:
-    """Register tables as temporary views under their own names, for SQL."""
-    for name in names:
-        read_table(spark, base, name).createOrReplaceTempView(name)
+def table_version(spark: SparkSession, base: str, name: str) -> str:
+    """A name for the present content of a table: it changes whenever a file is added,
+    removed or rewritten."""
+    facts = [F.col(f"_metadata.{x}") for x in ("file_path", "file_size", "file_modification_time")]
+    files = read_table(spark, base, name).select(F.xxhash64(*facts).alias("file")).distinct()
+    return f"{files.agg(F.bit_xor('file').alias('all')).first()['all'] or 0:x}".replace("-", "n")
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:

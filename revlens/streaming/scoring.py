@@ -20,8 +20,7 @@ def score_stream(spark: SparkSession, base: str, model_path: str, output: str, q
                  checkpoint: str) -> DataFrame:
     """Score valid ``/predict`` rows exactly once; null texts go to quarantine.
 
-    The saved model is loaded once per run; its term table is broadcast into each
-    micro-batch's scoring plan."""
+    The saved model is loaded once per run."""
     model = TextClassifier.load(spark, model_path)
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -30,7 +29,7 @@ def score_stream(spark: SparkSession, base: str, model_path: str, output: str, q
             "request_id", "received_at", "client_id", F.lit("missing_text").alias("reason"))
         bad.write.mode("overwrite").parquet(os.path.join(quarantine, f"batch={batch_id}"))
         good = batch.where(F.col("text").isNotNull()).withColumn("preview", F.substring("text", 1, 100))
-        scored = model.score(good, ["request_id"], "text", carry=["received_at", "client_id", "preview"])
+        scored = model.score(good, ["request_id", "received_at", "client_id", "preview"])
         scored.select("request_id", "received_at", "client_id", "sentiment",
                       F.round("confidence", 4).alias("confidence"), "preview").write.mode("overwrite").parquet(
             os.path.join(output, f"batch={batch_id}"))

@@ -4,7 +4,7 @@ import pytest
 from revlens.operators import classify as clf
 from revlens.operators.linear import fit_linear
 from revlens.operators.tabular import TabularPreprocessor, fit_lasso, fit_ridge, gram_statistics
-from revlens.operators.tfidf import fit_vocabulary, with_terms
+from revlens.operators.tfidf import fit_vocabulary, index_and_weight, with_terms
 
 
 def _sparse_problem(seed=3, n=300, d=40):
@@ -23,7 +23,7 @@ def _rows(spark, X, y):
     for i in range(len(y)):
         idx = np.nonzero(X[i])[0]
         data.append((i, float(y[i]), [int(j) for j in idx], [float(X[i, j]) for j in idx]))
-    return spark.createDataFrame(data, "doc BIGINT, y DOUBLE, idx ARRAY<INT>, val ARRAY<DOUBLE>").repartition(4)
+    return spark.createDataFrame(data, "doc BIGINT, y DOUBLE, idx ARRAY<INT>, val ARRAY<DOUBLE>").repartition(4).persist()
 
 
 def _newton(X, y, loss, C=1.0, penalize_b=False):
@@ -93,7 +93,7 @@ def _featurise(df):
 def test_polarity_and_round_trip(spark, scratch):
     docs = _featurise(_planted_reviews(spark))
     vocab = fit_vocabulary(docs, 10_000)
-    rows = clf.training_rows(docs, vocab, "doc")
+    rows = clf.training_rows(docs, vocab).persist()
     model = clf.fit_linear_classifier(rows, vocab, "logistic_regression", 1.0)
     # probe texts for the scoring API, made up for the test
     probe = spark.createDataFrame([(1, "An amazing kettle, my whole family would love it"),
@@ -112,12 +112,59 @@ def test_polarity_and_round_trip(spark, scratch):
         assert got2[k]["sentiment"] == got[k]["sentiment"]
 
 
+def test_scoring_moves_no_text(spark):
+    docs = _featurise(_planted_reviews(spark, n=60))
+    vocab = fit_vocabulary(docs, 100)
+    model = clf.fit_naive_bayes(clf.training_rows(docs, vocab), vocab)
+    plan = model.score(docs.coalesce(1), ["doc"])._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Sort" not in plan
+
+
+def test_unfinished_fits_raise(spark):
+    X, y = _sparse_problem(n=60)
+    with pytest.raises(RuntimeError):
+        fit_linear(_rows(spark, X, y), X.shape[1], max_iter=1)
+    df = _house_frame(spark, n=60)
+    pre = TabularPreprocessor.fit(df, exclude=["house_id", "sale_price"])
+    d = _dense(pre, df)[0].shape[1]
+    with pytest.raises(RuntimeError):
+        fit_lasso(gram_statistics(pre.transform_array(df), "x", "sale_price", d), 1.0, max_sweeps=1)
+
+
+def test_saved_model_is_found_until_the_reviews_change(spark, sf0001, scratch):
+    from revlens.plans import model_jobs
+    from revlens.sources.tables import read_table
+    base = scratch + "/tables"
+    reviews = read_table(spark, sf0001, "reviews")
+    reviews.write.parquet(base + "/reviews.parquet")
+    first = model_jobs.model_path(spark, base)
+    assert model_jobs.model_path(spark, base) == first
+    reviews.limit(50).write.mode("append").parquet(base + "/reviews.parquet")
+    assert model_jobs.model_path(spark, base) != first
+
+
+def test_drift_report_of_two_given_frames(spark, scratch):
+    from revlens.plans.model_jobs import compare_texts
+    docs = _featurise(_planted_reviews(spark, n=200))
+    vocab = fit_vocabulary(docs, 100)
+    model = clf.fit_naive_bayes(clf.training_rows(docs, vocab), vocab)
+    # made-up texts: two of them positive, one unknown word out of four
+    current = spark.createDataFrame([("love great",), ("perfect zzz",), (None,)], "text STRING")
+    reference = spark.createDataFrame([("x" * 10,), (None,)], "text STRING")
+    got = {(r["check"], r["metric"]): (r["value"], r["status"]) for r in compare_texts(reference, current, model, scratch + "/report").collect()}
+    assert got[("volume", "n_reference")][0] == 1 and got[("volume", "n_current")][0] == 2
+    assert got[("prediction", "pct_positive")] == (100.0, "alert") and got[("prediction", "pct_negative")][0] == 0.0
+    assert got[("length", "ref_mean")][0] == 10.0 and got[("length", "cur_mean")][0] == 10.5
+    assert got[("length", "pct")] == (5.0, "ok")
+    assert got[("vocabulary", "n_words")][0] == 4 and got[("vocabulary", "pct")] == (25.0, "ok")
+
+
 def test_naive_bayes_closed_form(spark):
     docs = _featurise(_planted_reviews(spark, n=80))
     vocab = fit_vocabulary(docs, 10_000)
-    rows = clf.training_rows(docs, vocab, "doc")
+    rows = clf.training_rows(docs, vocab, ["doc"])
     model = clf.fit_naive_bayes(rows, vocab)
-    pdf = rows.toPandas()
+    pdf = rows.select("doc", "y", *index_and_weight()).toPandas()
     v = vocab.count()
     X = np.zeros((len(pdf), v))
     for i, (ix, val) in enumerate(zip(pdf.idx, pdf.val)):

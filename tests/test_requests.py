@@ -1,4 +1,5 @@
 import datetime
+import re
 
 from revlens.operators import requests as rq
 
@@ -38,3 +39,15 @@ def test_current_texts(spark):
 def test_batch_totals(spark):
     got = sorted((r["request_id"], r["total"], r["chars"]) for r in rq.batch_totals(_log(spark)).collect())
     assert got == [(4, 3, 6), (5, 0, 0)]
+
+
+def test_lengths_leave_the_texts_out_of_the_shuffle(spark, scratch):
+    _log(spark).write.parquet(scratch + "/log")
+    log = spark.read.parquet(scratch + "/log")
+    texts = {(r["request_id"], r["position"], len(r["text"])) for r in rq.current_texts(log).collect()}
+    assert texts == {(r["request_id"], r["position"], r["length"]) for r in rq.current_lengths(log).collect()}
+    flags = rq.validate_requests(log).select("request_id", "endpoint", "valid", "reason", "n_texts")
+    for plan in (rq.current_lengths(log), flags):
+        tree = plan._jdf.queryExecution().executedPlan().toString()
+        after_scan = tree[:tree.index("FileScan")].split("Exchange")[0]
+        assert tree.count("FileScan") == 1 and not re.search(r"\btexts?#", after_scan)

@@ -36,7 +36,7 @@ def test_daily_length_stream_equals_batch_across_restarts(spark, sf0001, scratch
     folder, parts = _split_log(spark, sf0001, scratch)
     parts = [parts[i] for i in order]
     base = os.path.dirname(folder)
-    ref = mean_length(read_table(spark, sf0001, "reviews"), "text", "m").first()["m"]
+    ref = mean_length(read_table(spark, sf0001, "reviews"), "m").first()["m"]
     out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
     for i, p in enumerate(parts):
         os.replace(p, os.path.join(folder, f"part-{i}.parquet"))
@@ -73,7 +73,7 @@ def test_ingest_stream_equals_batch_parse(spark, sf0001, scratch):
 def test_monitor_stream_equals_batch(spark, sf0001, scratch):
     from revlens.plans.model_jobs import sentiment_model
     model = sentiment_model(spark, sf0001)
-    ref = mean_length(read_table(spark, sf0001, "reviews"), "text", "m").first()["m"]
+    ref = mean_length(read_table(spark, sf0001, "reviews"), "m").first()["m"]
     texts, words_out = os.path.join(scratch, "t"), os.path.join(scratch, "w")
     mon.run_text_partials(spark, sf0001, texts, os.path.join(scratch, "ck1"), model)
     mon.run_word_partials(spark, sf0001, model.terms, words_out, os.path.join(scratch, "ck2"))

@@ -14,7 +14,7 @@ def train_docs(spark):
 
 
 def test_vocabulary_and_idf(train_docs):
-    vocab = {r["term"]: r for r in fit_vocabulary(train_docs, None).collect()}
+    vocab = {r["term"]: r for r in fit_vocabulary(train_docs, 100).collect()}
     assert sorted(vocab) == ["bad", "bad product", "good", "good product", "good value", "product", "value"]
     assert vocab["good"]["idf"] == pytest.approx(1.287682, abs=1e-6)
     assert vocab["product"]["idf"] == pytest.approx(1.287682, abs=1e-6)
@@ -28,7 +28,7 @@ def test_max_features_ties_by_term(train_docs):
 
 
 def test_tfidf_weights_normalised(train_docs):
-    vocab = fit_vocabulary(train_docs, None)
+    vocab = fit_vocabulary(train_docs, 100)
     w = {(r["id"], r["term"]): r["weight"] for r in tfidf_long(train_docs, ["id"], vocab).collect()}
     assert w[(1, "good")] == pytest.approx(0.517856, abs=1e-6)
     assert w[(1, "product")] == pytest.approx(0.517856, abs=1e-6)
@@ -38,7 +38,7 @@ def test_tfidf_weights_normalised(train_docs):
 
 
 def test_vocabulary_drift_example(spark, train_docs):
-    vocab = fit_vocabulary(train_docs, None)
+    vocab = fit_vocabulary(train_docs, 100)
     cur = spark.createDataFrame([("a good phone",), ("good good product",)], "text STRING")
     r = drift.vocabulary_drift(cur, vocab).first()
     assert (r["n_words"], r["n_unknown"], r["pct"], r["status"]) == (4, 2, 50.0, "warning")
@@ -47,7 +47,7 @@ def test_vocabulary_drift_example(spark, train_docs):
 
 def test_vocabulary_drift_no_words(spark, train_docs):
     cur = spark.createDataFrame([("123 !!",)], "text STRING")
-    r = drift.vocabulary_drift(cur, fit_vocabulary(train_docs, None)).first()
+    r = drift.vocabulary_drift(cur, fit_vocabulary(train_docs, 100)).first()
     assert (r["n_words"], r["pct"], r["status"], r["examples"]) == (0, 0.0, "ok", [])
 
 
@@ -113,7 +113,7 @@ def test_prediction_status_symmetric_option(spark):
 
 
 def test_vocabulary_drift_per_group(spark, train_docs):
-    vocab = fit_vocabulary(train_docs, None)
+    vocab = fit_vocabulary(train_docs, 100)
     cur = spark.createDataFrame([(1, "a good phone"), (1, "good"), (None, "bad value x")], "client_id BIGINT, text STRING")
     got = {r["client_id"]: (r["n_words"], r["n_unknown"], r["pct"], r["status"])
            for r in drift.vocabulary_drift(cur, vocab, by=["client_id"], n_examples=0).collect()}
