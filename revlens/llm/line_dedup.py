@@ -94,10 +94,11 @@ def _prefixes(lines: DataFrame, classes: Column, threshold: float) -> DataFrame:
     n = F.size("words")
     prefix = n - F.ceil(F.lit(threshold) * n - 1e-9).cast("int") + 1
     short = F.transform(F.slice("words", F.lit(1), prefix), lambda word: word.bitwiseAND(F.lit((1 << 40) - 1)))
+    alone = F.lit(threshold) * (n + 1) - 1e-9 > n
     return (lines.select(F.xxhash64("line").alias("key"), "doc_id", "line_no", word_keys(F.col("line"), classes).alias("words"))
-            # Sets so small that one different word is too much only have equal partners: all their words count as one.
+            # Sets so small that even one word more is too much only have equal partners: all their words count as one.
             .select("key", F.struct("doc_id", "line_no", n.alias("n"), _sketch(F.col("words"), 0).alias("low"), _sketch(F.col("words"), 1).alias("high"),
-                                    F.when(prefix == 1, F.array(F.xxhash64("words"))).otherwise(short).alias("prefix")).alias("first"))
+                                    F.when(alone, F.array(F.xxhash64("words"))).otherwise(short).alias("prefix")).alias("first"))
             .groupBy("key").agg(F.min("first").alias("first")).select("first.*"))
 
 

@@ -186,7 +186,17 @@ def test_repeated_lines_match_brute_force(spark):
             own[r.randrange(len(own))] = r.choice(["new", "odd"])
         return " ".join(own)
 
+    def longer_or_shorter():
+        own = r.choice(pool).split()
+        if len(own) > 1 and r.random() < 0.5:
+            own.pop(r.randrange(len(own)))
+        else:
+            own.insert(r.randint(0, len(own)), prose(r.random(), 1))
+        return " ".join(own)
+
     texts = ["\n".join(line() for _ in range(r.randint(1, 6))) for _ in range(40)]
+    texts += ["\n".join(longer_or_shorter() for _ in range(r.randint(1, 6))) for _ in range(40)]
+    texts += ["one red fox ran", "one red fox ran home", "two blue owls sat there", "two blue owls sat"]
     rows = {x.doc_id: x.removed for x in line_dedup.repeated_lines(docs(spark, texts)).collect()}
     earlier = []
     for i, text in enumerate(texts):
