@@ -1,10 +1,12 @@
 """Conversations from messages that quote each other.
 
 A reply quotes what it answers in lines that begin with ``>``, once for each level of nesting.
-Every quoted line is normalised, hashed and joined to the latest earlier message that wrote
-this line itself; the message with most of the quoted text at the lowest level is the one
-replied to.  Following these links to their start gives the conversation and each message's
-place in it; the quotes themselves are then cut out.
+All lines of one level are a passage.  Its lines are normalised, and the passage is hashed as
+a whole and joined to the latest earlier message that wrote exactly this, if possible in answer
+to the same quote.  Partial quotes are found by their lines and pairs of adjacent lines; the one
+that the fewest messages wrote decides, so that shared greetings and signatures do not.
+Following these links to their start gives the conversation and each message's place in it; the
+quotes themselves are then cut out.
 """
 
 from __future__ import annotations
@@ -12,11 +14,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Message ids searched together for a line's author; a line that many messages share is
+#: Message ids searched together for a passage's author; one that many messages share is
 #: spread over as many tasks as there are such ranges.
 RANGE = 4096
 _QUOTE = r"^(?:>[ \t]?)+"
-_ATTRIBUTION = r"(?m)^(?!>)[^\n]*:[ \t]*\n(?=>)"  # "On Monday Ada wrote:" above a quote
+_ATTRIBUTION = r"(?m)^((?:>[ \t]?)*)(?!>)[^\n]*:[ \t]*\n(?=\1>)"  # "On Monday Ada wrote:" above a quote, at any level
+#: What two passages have in common, from weak to strong: some lines, all lines, and also the passage that they answer.
+PART, WHOLE, IN_CONTEXT = 1, 2, 3
 
 
 def own_text(text: Column) -> Column:
@@ -24,30 +28,49 @@ def own_text(text: Column) -> Column:
     return F.trim(F.regexp_replace(F.regexp_replace(text, _ATTRIBUTION, ""), r"(?m)^>[^\n]*(?:\n|\z)", ""), F.lit(" \n\r\t"))
 
 
-def _lines(messages: DataFrame) -> DataFrame:
-    """message_id, level (0: written by the message itself), line (its hash) and size."""
-    line = F.regexp_replace("raw", _QUOTE, "")
-    plain = F.lower(F.trim(F.regexp_replace(line, r"\s+", " ")))
-    return (messages.select("message_id", F.explode(F.split(F.regexp_replace("text", _ATTRIBUTION, ""), "\n")).alias("raw"))
-            .select("message_id", F.length(F.regexp_replace(F.regexp_extract("raw", _QUOTE, 0), "[^>]", "")).alias("level"),
-                    F.xxhash64(plain).alias("line"), F.length(plain).alias("size"))
-            .where("size > 0"))
+def _passages(messages: DataFrame) -> DataFrame:
+    """message_id, level (0: written by the message itself), kind (``PART`` to ``IN_CONTEXT``),
+    key (the hash to find it by) and size, for every passage and its parts."""
+    def line(raw: Column) -> Column:
+        plain = F.lower(F.trim(F.regexp_replace(F.regexp_replace(raw, _QUOTE, ""), r"\s+", " ")))
+        level = F.length(F.regexp_replace(F.regexp_extract(raw, _QUOTE, 0), "[^>]", ""))
+        return F.struct(level.alias("level"), F.xxhash64(plain).alias("hash"), F.length(plain).alias("size"))
+
+    def at(level: Column) -> Column:
+        return F.filter("lines", lambda x: x.level == level)
+
+    def key(kind: int, size: Column, *of: Column) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), F.xxhash64(F.lit(kind), *of).alias("key"), size.alias("size"))
+
+    own, context = F.col("own"), F.col("context.hash")
+    size = F.aggregate("own.size", F.lit(0), lambda n, x: n + x)
+    following = F.slice(own, F.lit(2), F.size(own))
+    pairs = F.filter(F.zip_with(own, following, lambda x, y: F.when(y.isNotNull(), key(PART, x.size + y.size, x.hash, y.hash))), F.isnotnull)
+    keys = F.concat(F.array(key(WHOLE, size, own["hash"])), F.transform(own, lambda x: key(PART, x.size, x.hash)), pairs,
+                    F.when(F.size(context) > 0, F.array(key(IN_CONTEXT, size, own["hash"], context))).otherwise(F.array()))
+    return (messages.select("message_id", F.explode(F.array(F.split(F.regexp_replace("text", _ATTRIBUTION, ""), "\n"))).alias("raw"))
+            .select("message_id", F.explode(F.array(F.filter(F.transform("raw", line), lambda x: x.size > 0))).alias("lines"))
+            .select("message_id", "lines", F.explode(F.array_distinct("lines.level")).alias("level"))
+            .select("message_id", "level", F.explode(F.array(F.struct(at(F.col("level")).alias("own"), at(F.col("level") + 1).alias("context")))).alias("x"))
+            .select("message_id", "level", "x.*").select("message_id", "level", F.explode(F.array_distinct(keys)).alias("x"))
+            .select("message_id", "level", "x.*"))
 
 
 def link_replies(messages: DataFrame) -> DataFrame:
     """message_id and parent_id, for each message that quotes an earlier one."""
-    lines = _lines(messages).withColumn("range", F.floor(F.col("message_id") / RANGE))
+    passages = _passages(messages).withColumn("range", F.floor(F.col("message_id") / RANGE))
     written = F.when(F.col("level") == 0, F.col("message_id"))
-    # Quotes sort before own lines, so that no message answers itself.
-    earlier = (Window.partitionBy("line", "range").orderBy("message_id", F.desc("level"))
+    # Quotes sort before own passages, so that no message answers itself.
+    earlier = (Window.partitionBy("key", "range").orderBy("message_id", F.desc("level"))
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    near = lines.withColumn("author", F.max(written).over(earlier)).where("level > 0")
-    ranges = (Window.partitionBy("line").orderBy("range").rowsBetween(Window.unboundedPreceding, -1))
-    before = (lines.groupBy("line", "range").agg(F.max(written).alias("last"))
-              .select("line", "range", F.max("last").over(ranges).alias("before")))
-    found = (near.join(before, ["line", "range"]).withColumn("parent_id", F.coalesce("author", "before"))
-             .where("parent_id is not null").groupBy("message_id", "parent_id", "level").agg(F.sum("size").alias("size")))
-    return found.groupBy("message_id").agg(F.max_by("parent_id", F.struct(-F.col("level"), "size", "parent_id")).alias("parent_id"))
+    near = passages.withColumn("author", F.max(written).over(earlier)).where("level > 0")
+    ranges = (Window.partitionBy("key").orderBy("range").rowsBetween(Window.unboundedPreceding, -1))
+    before = (passages.groupBy("key", "range").agg(F.max(written).alias("last"), F.count(written).alias("writers"))
+              .select("key", "range", F.max("last").over(ranges).alias("before"), F.sum("writers").over(Window.partitionBy("key")).alias("writers")))
+    found = (near.join(before, ["key", "range"]).withColumn("parent_id", F.coalesce("author", "before"))
+             .where("parent_id is not null").groupBy("message_id", "parent_id", "level")
+             .agg(F.max(F.struct("kind", -F.col("writers"))).alias("match"), F.sum("size").alias("size")))
+    return found.groupBy("message_id").agg(F.max_by("parent_id", F.struct(-F.col("level"), "match", "size", "parent_id")).alias("parent_id"))
 
 
 def conversations(messages: DataFrame) -> DataFrame:

@@ -30,6 +30,10 @@ def prose(seed: int, n: int, letters: str = "aeioulnrst") -> str:
     return " ".join("".join(r.choice(letters) for _ in range(r.randint(3, 8))) for _ in range(n))
 
 
+def quoted(text: str) -> str:
+    return "".join(f"> {line}\n" for line in text.split("\n"))
+
+
 def docs(spark, texts):
     """Documents with extra columns whose names the operators use themselves."""
     return spark.createDataFrame([(i, t, None, None, "x", 1) for i, t in enumerate(texts)], SCHEMA)
@@ -232,5 +236,19 @@ def test_conversations_from_quotes(spark):
     assert [found[i].text for i in (3, 4, 5, 6)] == ["Push it.", "Thanks!", "Hello", None]
 
 
+def test_replies_in_interleaved_threads_that_share_lines(spark):
+    sign = "\n--\nThe workshop at the old harbour\nOpen from nine to five on all days but Sunday"
+    texts = {
+        1: "Yes." + sign, 2: "The boat is ready." + sign, 3: "Is the sail mended?" + sign,
+        4: quoted("Yes." + sign) + "Good.",  # all of 1, of which 2 and 3 share most
+        5: quoted("Is the sail mended?" + sign) + "Not yet.",
+        6: quoted("The boat is ready.\n--\nThe workshop at the old harbour") + "Not yet.",  # a part of 2
+        7: quoted(quoted("Is the sail mended?" + sign) + "Not yet.") + "When?",  # 5 and 6 wrote the same, but only 5 to this
+        8: "Ada wrote:\n" + quoted("Bo wrote:\n" + quoted("Yes." + sign) + "Good.") + "Bye.",
+    }
+    found = threads.conversations(spark.createDataFrame(list(texts.items()), "message_id long, text string")).collect()
+    assert {x.message_id: x.parent_id for x in found} == {1: None, 2: None, 3: None, 4: 1, 5: 3, 6: 2, 7: 5, 8: 4}
+
+
 def test_words_lower_only_ascii():
     assert words("Ab-c É9_x".encode()) == [b"ab", b"c", "É9".encode(), b"x"]
