@@ -16,7 +16,7 @@ from revlens.sources.tables import read_table
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters and those that no learned language fits."""
+    """Drop documents without a language: null, empty and letterless texts."""
     return docs.where(language.in_known_language(language.fit(docs)))
 
 

@@ -166,11 +166,11 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
     return documents.select("doc_id", "text").mapInPandas(predict, "doc_id long, lang_pred string, score double")
 
 
-def in_known_language(model: LanguageModel, least: float = 0.5) -> Column:
-    """Whether the column ``text`` is in one of the model's languages with a probability of ``least``."""
+def in_known_language(model: LanguageModel) -> Column:
+    """Whether the column ``text`` gets one of the model's languages, however close the others come."""
 
     @F.pandas_udf("boolean")
     def known(texts: pd.Series) -> pd.Series:
-        return pd.Series([model.identify(text)[1] >= least for text in texts], dtype=bool)
+        return pd.Series([model.identify(text)[0] != UNDETERMINED for text in texts], dtype=bool)
 
     return known("text")

@@ -71,6 +71,12 @@ def test_language_of_held_out_texts(spark):
     assert model.bits(rows[0][1]).min() < 5 * len(rows[0][1])
 
 
+def test_texts_between_close_languages_have_a_known_one(spark):
+    learned = spark.createDataFrame([(prose(i, 50), lang) for i in range(5) for lang in ("aa", "bb", "cc")], "text string, lang string")
+    known = docs(spark, ["A.", "De.", prose(9, 20), "...", "", None]).where(language.in_known_language(language.fit(learned)))
+    assert sorted(x.doc_id for x in known.collect()) == [0, 1, 2]
+
+
 def test_quality_on_held_out_texts(spark):
     rows = [(i, prose(i, 80) if i % 2 else prose(i, 80).replace(" ", "$$ "), i % 2) for i in range(200)]
     data = spark.createDataFrame(rows, "doc_id long, text string, label int")
