@@ -100,17 +100,16 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, window: int = WIND
             for batch in batches:
                 found = [(len(own := words(text)), occurrences(own, sets)) for text in batch["text"]]
                 yield pd.DataFrame({"doc_id": batch["doc_id"], "n_words": [n for n, _ in found],
-                                    "matches": [x for _, x in found]})
-        return documents.select("doc_id", F.col("text").cast("binary").alias("text")).mapInPandas(
-            run, f"doc_id long, n_words long, matches {MATCHES}")
+                                    "matches": [x for _, x in found], "key": batch["key"]})
+        return documents.select("doc_id", F.col("text").cast("binary").alias("text"), F.xxhash64("text").alias("key")).mapInPandas(
+            run, f"doc_id long, n_words long, matches {MATCHES}, key long").withColumn("part", F.lit(passes))
 
-    found, held = None, []
+    found, held, passes = None, [], 0
 
     def flush() -> DataFrame:
         more = search(compile_patterns(held, window))
         return more if found is None else found.unionByName(more)
 
-    passes = 0
     for row in items.toLocalIterator():
         held.append((row.item_id, bytes(row.text)))
         if len(held) == items_per_pass:
@@ -118,9 +117,12 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, window: int = WIND
     if held or found is None:
         found, passes = flush(), passes + 1
     if passes == 1:
-        return found
-    return (found.groupBy("doc_id", "n_words")
-            .agg(F.flatten(F.collect_list("matches")).alias("matches")))
+        return found.drop("key", "part")
+    # Equal rows have equal matches in every pass: these are merged once and returned for each of the rows.
+    return (found.groupBy("doc_id", "n_words", "key")
+            .agg(F.collect_set(F.struct("part", "matches")).alias("parts"), (F.count("*") / passes).cast("int").alias("times"))
+            .select("doc_id", "n_words", F.flatten("parts.matches").alias("matches"), F.explode(F.array_repeat(F.lit(0), F.col("times"))).alias("copy"))
+            .drop("copy"))
 
 
 def hit_words(matches: Column) -> Column:

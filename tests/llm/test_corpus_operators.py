@@ -131,6 +131,18 @@ def test_benchmark_passages_match_brute_force(spark):
             assert (rows[i].n_words, rows[i].n_hit, rows[i].n_items) == (len(own), len(hit), len(held))
 
 
+def test_several_passes_return_the_rows_of_one(spark):
+    rows = [(1, "a b c d"), (1, "a b c d"), (1, "d c b a"), (None, "a b x"), (None, "c d x"), (None, None), (None, None), (2, "")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "a b"), (2, "c d"), (3, "b c")], "item_id long, text string")
+
+    def found(per_pass):
+        passages = contamination.find_passages(documents, benchmark, items_per_pass=per_pass).collect()
+        return sorted((str(x.doc_id), x.n_words, sorted(map(tuple, x.matches))) for x in passages)
+
+    assert len(found(3)) == len(rows) and found(1) == found(2) == found(3)
+
+
 def test_bounds_have_the_least_padding():
     r = np.random.default_rng(1)
     for _ in range(30):
