@@ -28,3 +28,11 @@ def test_sample_is_exact_and_repeatable(spark):
     assert len(a) == 1000 and a == b
     assert sample_rows(df, 10_000, 42, cols).count() == 3000
     assert sorted(map(str, sample_rows(df, 1000, 99, cols).collect())) != a
+
+
+def test_few_rows_reach_the_last_task_of_a_sample(spark, monkeypatch):
+    df, cols, reached = _reviews(spark).repartition(50), ["sentiment", "title", "text"], []
+    limit = type(df).limit
+    monkeypatch.setattr(type(df), "limit", lambda self, n: reached.append(self.count()) or limit(self, n))
+    assert sample_rows(df, 1000, 42, cols).count() == 1000
+    assert 1000 <= reached[0] < 1500
