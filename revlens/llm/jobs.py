@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.llm import (
+    alignment,
     contamination,
     language,
     line_dedup,
@@ -90,3 +91,10 @@ def passages_once(spark: SparkSession, base: str) -> DataFrame:
     found = repeated_passages.remove_repeated_passages(read_table(spark, base, "documents"))
     n_removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, x: n + x.stop - x.start)
     return found.select("doc_id", "n_bytes", n_removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), "kept_sha256")
+
+
+def aligned_tokens(spark: SparkSession, base: str) -> DataFrame:
+    """How two tokenizers' tokens of every document line up, and how usual these pairs are."""
+    found = alignment.Alignment(read_table(spark, base, "documents"), groups=lambda text: F.sha2(text, 256)).documents()
+    digest = F.when(F.col("n_a") > 0, F.col("groups")).otherwise("")
+    return found.drop("groups").withColumn("groups_sha256", digest)
