@@ -24,7 +24,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.session import fresh_dir
@@ -312,8 +312,8 @@ class Alignment:
     def pairs(self) -> DataFrame:
         """One row per linked pair: a, b, n_docs, n_links, and whether no other pair of ``b`` has more links."""
         pairs = self._postings.groupBy("a", "b").agg(F.sum("n_docs").alias("n_docs"), F.sum("n_links").alias("n_links"))
-        most = pairs.groupBy("b").agg(F.max("n_links").alias("most"))
-        return pairs.join(most, "b").select("a", "b", "n_docs", "n_links", (F.col("n_links") == F.col("most")).alias("is_best"))
+        most = F.max("n_links").over(Window.partitionBy("b"))  # at most one row per id of the first tokenizer
+        return pairs.withColumn("is_best", F.col("n_links") == most)
 
     def documents(self) -> DataFrame:
         """One row per document: doc_id, n_a, n_b, n_groups, n_links, groups; n_best, its links whose pair

@@ -97,4 +97,4 @@ def aligned_tokens(spark: SparkSession, base: str) -> DataFrame:
     """How two tokenizers' tokens of every document line up, and how usual these pairs are."""
     found = alignment.Alignment(read_table(spark, base, "documents"), groups=lambda text: F.sha2(text, 256)).documents()
     digest = F.when(F.col("n_a") > 0, F.col("groups")).otherwise("")
-    return found.drop("groups").withColumn("groups_sha256", digest)
+    return found.withColumn("groups_sha256", digest).drop("groups")
