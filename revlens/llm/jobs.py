@@ -14,6 +14,7 @@ from revlens.llm import (
     alignment,
     contamination,
     language,
+    licenses,
     line_dedup,
     near_duplicates,
     packing,
@@ -98,3 +99,18 @@ def aligned_tokens(spark: SparkSession, base: str) -> DataFrame:
     found = alignment.Alignment(read_table(spark, base, "documents"), groups=lambda text: F.sha2(text, 256)).documents()
     digest = F.when(F.col("n_a") > 0, F.col("groups")).otherwise("")
     return found.withColumn("groups_sha256", digest).drop("groups")
+
+
+def licensed_documents(spark: SparkSession, base: str) -> DataFrame:
+    """The licences that every document names or carries, and where the three plain names stand."""
+    found = licenses.find_licenses(read_table(spark, base, "documents"))
+    plain = F.filter("found", lambda x: x.plain)
+    starts = F.transform(plain, lambda x: x.first_word.cast("long"))
+
+    def names(places: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda x: x.license))), ",")
+
+    return found.select(
+        "doc_id", "n_words", F.size(plain).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"), names(plain).alias("base_labels"), names(F.col("found")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("found", lambda x: x.sure)), F.lit(0.0)).alias("score"))
