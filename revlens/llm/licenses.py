@@ -85,11 +85,10 @@ def find_licenses(documents: DataFrame) -> DataFrame:
     """
     words = F.trim(F.regexp_replace(F.translate(F.coalesce("text", F.lit("")), _UPPER, _LOWER), _NO_WORD, " "))
     by_phrase = F.from_json(F.lit(_by_phrase()), _RULES)
-    phrases = "|".join(re.escape(p) for p in dict.fromkeys(r["phrase"] for r in rules()))
     read = documents.select("doc_id", words.alias("_words"))
     tried = F.flatten(F.transform(F.filter(by_phrase, lambda g: F.contains(F.col("_words"), g.phrase)), lambda g: g.rules))
     matching = F.filter(tried, lambda r: F.regexp_like("_words", r.pattern))
     found = _outermost(F.flatten(F.transform(matching, lambda r: _places(F.col("_words"), r))))
     return read.select(
         "doc_id", F.when(F.col("_words") == "", 0).otherwise(F.size(F.split("_words", " "))).cast("long").alias("n_words"),
-        F.when(F.col("_words").rlike(phrases), found).otherwise(F.array().cast(_FOUND)).alias("found"))
+        found.alias("found"))
