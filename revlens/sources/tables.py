@@ -21,14 +21,22 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
+def _statuses(spark: SparkSession, pattern: str) -> list:
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    return list(where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(where) or [])
+
+
 def path_status(spark: SparkSession, path: str):
     """Spark's own view of ``path`` in whatever store it lies, or None if nothing is there."""
-    jvm = spark.sparkContext._jvm
-    where = jvm.org.apache.hadoop.fs.Path(path)
-    found = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(where)
+    found = _statuses(spark, path)
     return found[0] if found else None
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match a pattern with ``*``, in whatever store they lie."""
+    return [status.getPath().toString() for status in _statuses(spark, pattern)]
+
+
 def table_version(spark: SparkSession, base: str, name: str) -> str:
     """A name for the present content of a table: it changes whenever a file is added,
     removed or rewritten."""

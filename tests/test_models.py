@@ -69,11 +69,15 @@ def test_squared_hinge_svm_matches_newton(spark):
     assert np.all(np.abs(dec_ref - dec_got) <= np.maximum(0.01 * np.abs(dec_ref), 0.01))
 
 
+# made-up vocabulary of the planted reviews: words that come with one label only, and with both
+POLITE = ["sturdy", "cosy", "punctual", "crisp", "tuneful"]
+RUDE = ["mouldy", "rattling", "stale", "leaky", "crooked"]
+PLAIN = ["ferry", "harbour", "ticket", "bench", "lantern", "tuesday", "with", "near"]
+
+
 def _planted_reviews(spark, n=600, seed=11):
     rng = np.random.default_rng(seed)
-    good = ["amazing", "love", "great", "excellent", "perfect"]
-    bad = ["terrible", "waste", "awful", "broken", "horrible"]
-    neutral = ["product", "the", "it", "was", "this", "money", "time", "really"]
+    good, bad, neutral = POLITE, RUDE, PLAIN
     rows = []
     for i in range(n):
         positive = i % 2 == 0
@@ -95,10 +99,8 @@ def test_polarity_and_round_trip(spark, scratch):
     vocab = fit_vocabulary(docs, 10_000)
     rows = clf.training_rows(docs, vocab).persist()
     model = clf.fit_linear_classifier(rows, vocab, "logistic_regression", 1.0)
-    # probe texts for the scoring API, made up for the test
-    probe = spark.createDataFrame([(1, "An amazing kettle, my whole family would love it"),
-                                   (2, "The lamp is terrible and a waste of shelf space"),
-                                   (3, "Good chair"), (4, ""), (5, "zzz qqq")], "id BIGINT, text STRING")
+    texts = [" ".join(POLITE), " ".join(RUDE), PLAIN[0], "", "12345"]
+    probe = spark.createDataFrame(list(enumerate(texts, 1)), "id BIGINT, text STRING")
     got = {r["id"]: r for r in model.score(probe, ["id"]).collect()}
     assert got[1]["sentiment"] == "positive" and got[1]["confidence"] > 0.85
     assert got[2]["sentiment"] == "negative" and got[2]["confidence"] > 0.85
@@ -149,7 +151,7 @@ def test_drift_report_of_two_given_frames(spark, scratch):
     vocab = fit_vocabulary(docs, 100)
     model = clf.fit_naive_bayes(clf.training_rows(docs, vocab), vocab)
     # made-up texts: two of them positive, one unknown word out of four
-    current = spark.createDataFrame([("love great",), ("perfect zzz",), (None,)], "text STRING")
+    current = spark.createDataFrame([("cosy crisp",), ("sturdy zzzz",), (None,)], "text STRING")
     reference = spark.createDataFrame([("x" * 10,), (None,)], "text STRING")
     got = {(r["check"], r["metric"]): (r["value"], r["status"]) for r in compare_texts(reference, current, model, scratch + "/report").collect()}
     assert got[("volume", "n_reference")][0] == 1 and got[("volume", "n_current")][0] == 2

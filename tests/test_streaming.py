@@ -81,9 +81,8 @@ def test_monitor_stream_equals_batch(spark, sf0001, scratch):
     batch = mon.monitor_batch(read_table(spark, sf0001, "score_requests"), model, ref)
     assert _rows(stream) == _rows(batch)
     report = os.path.join(scratch, "report")
-    mon.append_finished_days(spark, stream, texts + "_seen", report)
-    mon.append_finished_days(spark, stream, texts + "_seen", report)
-    written = spark.read.parquet(report)
+    mon.report_finished_days(spark, stream, texts + "_seen", report)
+    written = mon.report_finished_days(spark, stream, texts + "_seen", report)
     assert written.count() == written.dropDuplicates(["window_start", "check", "metric"]).count() > 0
 
 
@@ -109,3 +108,23 @@ def test_finished_days_once_across_restarts(spark, sf0001, scratch):
     from revlens.plans.stream_jobs import monitor_finished_days
     first = _rows(monitor_finished_days(spark, sf0001, scratch + "/run"))
     assert first and first == _rows(monitor_finished_days(spark, sf0001, scratch + "/run"))
+
+
+@pytest.mark.parametrize("order", [(0, 1), (1, 0)])
+def test_late_files_correct_finished_days(spark, sf0001, scratch, order):
+    """Every second row of the log comes in a later file: days that were reported from the first
+    half are reported anew, and the report equals that of one delivery."""
+    from revlens.plans.stream_jobs import monitor_finished_days
+    log = pq.read_table(os.path.join(sf0001, "score_requests.parquet"))
+    base = os.path.join(scratch, "tables")
+    os.makedirs(os.path.join(base, "score_requests.parquet"))
+    pq.write_table(pq.read_table(os.path.join(sf0001, "reviews.parquet")), os.path.join(base, "reviews.parquet"))
+    results = []
+    for half in order:
+        rows = log.filter([i % 2 == half for i in range(log.num_rows)])
+        pq.write_table(rows, os.path.join(base, "score_requests.parquet", f"part-{half}.parquet"))
+        results.append(monitor_finished_days(spark, base, scratch + "/run"))
+    first, both = (_rows(r) for r in results)
+    whole = _rows(monitor_finished_days(spark, sf0001, scratch + "/whole"))
+    assert both == whole != first
+    assert len({r[:3] for r in both}) == len(both)
