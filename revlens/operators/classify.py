@@ -164,16 +164,17 @@ def fit_naive_bayes(rows: DataFrame, vocabulary: DataFrame, smoothing: float = 1
 
 
 def binary_metrics(scored: DataFrame, actual_col: str = "label", predicted_col: str = "sentiment",
-                   positive: str = "positive") -> DataFrame:
-    """Confusion counts, accuracy and F1 of the positive class (0 when undefined)."""
+                   positive: str = "positive", by: Sequence[str] = ()) -> DataFrame:
+    """Confusion counts, accuracy and F1 of the positive class (0 when undefined), over all rows
+    or for each group of ``by``."""
     a = F.col(actual_col) == positive
     p = F.col(predicted_col) == positive
-    agg = scored.agg(F.count_if(a & p).alias("tp"), F.count_if(~a & p).alias("fp"),
-                     F.count_if(a & ~p).alias("fn"), F.count_if(~a & ~p).alias("tn"))
+    agg = scored.groupBy(*by).agg(F.count_if(a & p).alias("tp"), F.count_if(~a & p).alias("fp"),
+                                  F.count_if(a & ~p).alias("fn"), F.count_if(~a & ~p).alias("tn"))
     total = F.col("tp") + F.col("fp") + F.col("fn") + F.col("tn")
     f1_den = 2 * F.col("tp") + F.col("fp") + F.col("fn")
     return agg.select(
-        *[F.col(c).cast("long").alias(c) for c in ("tp", "fp", "fn", "tn")],
+        *by, *[F.col(c).cast("long").alias(c) for c in ("tp", "fp", "fn", "tn")],
         F.when(total > 0, (F.col("tp") + F.col("tn")) / total).otherwise(F.lit(0.0)).alias("accuracy"),
         F.when(f1_den > 0, 2 * F.col("tp") / f1_den).otherwise(F.lit(0.0)).alias("f1"),
     )

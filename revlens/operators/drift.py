@@ -43,6 +43,31 @@ def distinct_words(df: DataFrame, text_col: str, by: list[str] | None = None) ->
             .distinct())
 
 
+def drift_by_group(reference: DataFrame, scored: DataFrame, vocabulary: DataFrame, by: str) -> DataFrame:
+    """All drift checks for each group of ``scored`` texts against one set of reference texts.
+
+    ``scored`` has ``by``, ``text``, ``sentiment`` and ``confidence``; null texts must be left out.
+    One row per group: n_texts; the share of positive predictions, the change in mean length, the
+    share of unknown distinct words and the mean confidence, each with its status.  A group
+    doesn't depend on the others."""
+    length = F.avg(F.length("text")).alias("_length")
+    mix = prediction_mix(scored, by=[by], extra={"_length": length}).withColumnsRenamed(
+        {"n": "n_texts", "status": "prediction_status"})
+    pct = relative_change_pct(F.col("_length"), F.coalesce("ref_mean", F.lit(0.0)))
+    words_of = vocabulary_drift(scored, vocabulary, by=[by]).select(
+        F.col(by).alias("_words_of"), F.col("pct").alias("_unknown"))
+    sure = confidence_drift(scored, by=[by]).select(
+        F.col(by).alias("_sure_of"), F.col("mean").alias("mean_confidence"), F.col("status").alias("confidence_status"))
+    unknown = F.coalesce("_unknown", F.lit(0.0))  # a group without any word
+    return (mix.crossJoin(mean_length(reference, "ref_mean"))
+            .join(words_of, F.col(by).eqNullSafe(F.col("_words_of")), "left")
+            .join(sure, F.col(by).eqNullSafe(F.col("_sure_of")), "left")
+            .select(by, "n_texts", "pct_positive", "prediction_status",
+                    pct.alias("length_pct"), st.length_status(pct).alias("length_status"),
+                    unknown.alias("unknown_pct"), st.vocabulary_status(unknown).alias("vocabulary_status"),
+                    "mean_confidence", "confidence_status"))
+
+
 def vocabulary_drift(current: DataFrame, vocabulary: DataFrame, text_col: str = "text",
                      alert: float = 50.0, warning: float = 35.0, n_examples: int = 10,
                      by: list[str] | None = None) -> DataFrame:

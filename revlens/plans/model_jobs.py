@@ -8,7 +8,6 @@ only where there is none.
 
 from __future__ import annotations
 
-import datetime
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -26,8 +25,9 @@ from revlens.operators.tfidf import (fit_vocabulary, select_vocabulary, term_cou
                                      tfidf_long)
 from revlens.plans.request_jobs import CURRENT_TEXTS_CTE, current_texts_of, unknown_words
 from revlens.plans.text_jobs import LABEL_SQL, REVIEW_COLUMNS, SEED, clean_sql, label_column
-from revlens.session import fresh_dir, work_dir
-from revlens.sources.tables import path_status, read_table, spread, table_version
+from revlens.plans.registry import append_run, model_folder, newest_model, runs_path
+from revlens.session import fresh_dir
+from revlens.sources.tables import read_table, spread, table_version
 
 MAX_FEATURES = 10_000
 COMPARE_FEATURES = 5_000
@@ -37,9 +37,13 @@ C = 1.0
 
 # -- corpora ------------------------------------------------------------------------
 def review_corpus(spark: SparkSession, base: str, max_n: int = MAX_N) -> DataFrame:
+    """The labelled reviews of the review table, ready for training."""
+    return labelled_corpus(read_table(spark, base, "reviews"), max_n)
+
+
+def labelled_corpus(reviews: DataFrame, max_n: int = MAX_N) -> DataFrame:
     """Labelled reviews (text present, label 1 or 2) with ``label``, ``clean``, ``terms``,
     and the repeatable ``is_test`` flag."""
-    reviews = read_table(spark, base, "reviews")
     flagged = mark_test_rows(reviews, SEED, REVIEW_COLUMNS)
     rows = spread(flagged.where(F.col("text").isNotNull() & F.col("sentiment").isin(1, 2)))
     return (rows.withColumn("label", label_column())
@@ -238,29 +242,8 @@ class TrainedModel:
 def model_path(spark: SparkSession, base: str) -> str:
     """Where the newest sentiment model trained on the present reviews is saved, by whatever
     session; one is trained first if there is none."""
-    if path_status(spark, runs_path(spark)):
-        folder = work_dir(spark, "models", "sentiment", table_version(spark, base, "reviews")) + "/"
-        fitting = (F.col("model_path").startswith(folder)) & (F.col("params")["max_features"] == str(MAX_FEATURES))
-        newest = spark.read.parquet(runs_path(spark)).where(fitting).agg(F.max_by("model_path", "logged_at").alias("path")).first()
-        if newest["path"]:
-            return newest["path"]
-    return train_sentiment(spark, base).path
-
-
-def runs_path(spark: SparkSession) -> str:
-    return work_dir(spark, "runs")
-
-
-def append_run(spark: SparkSession, experiment: str, run_name: str, params: dict, metrics: dict,
-               path: str) -> DataFrame:
-    """Append one run record to the runs table (never overwriting it)."""
-    row = spark.createDataFrame(
-        [(experiment, run_name, {k: str(v) for k, v in params.items()},
-          {k: float(v) for k, v in metrics.items()}, path, datetime.datetime.now(datetime.timezone.utc))],
-        "experiment STRING, run_name STRING, params MAP<STRING,STRING>, metrics MAP<STRING,DOUBLE>, "
-        "model_path STRING, logged_at TIMESTAMP")
-    row.write.mode("append").parquet(runs_path(spark))
-    return row
+    known = newest_model(spark, "sentiment", table_version(spark, base, "reviews"), max_features=MAX_FEATURES)
+    return known or train_sentiment(spark, base).path
 
 
 def fit_and_test(corpus: DataFrame, max_features: int = MAX_FEATURES) -> tuple[clf.TextClassifier, dict]:
@@ -280,10 +263,18 @@ def fit_and_test(corpus: DataFrame, max_features: int = MAX_FEATURES) -> tuple[c
 
 def train_sentiment(spark: SparkSession, base: str, experiment: str = "sentiment",
                     run_name: str = "logistic_regression", max_features: int = MAX_FEATURES) -> TrainedModel:
-    """Clean, label and split the reviews 80/20, fit and evaluate, save the model and log the run."""
-    version = table_version(spark, base, "reviews")
-    model, metrics = fit_and_test(review_corpus(spark, base), max_features)
-    path = model.save(fresh_dir(spark, "models", "sentiment", version))
+    """Train on the review table, save the model and log the run."""
+    return train_on(review_corpus(spark, base, MAX_N), "sentiment", table_version(spark, base, "reviews"), experiment,
+                    run_name, max_features)
+
+
+def train_on(corpus: DataFrame, kind: str, version: str, experiment: str = "sentiment",
+             run_name: str = "logistic_regression", max_features: int = MAX_FEATURES) -> TrainedModel:
+    """Fit and evaluate the sentiment model on any labelled corpus, save it as a model of ``kind``
+    for that version of the data, and log the run."""
+    spark = corpus.sparkSession
+    model, metrics = fit_and_test(corpus, max_features)
+    path = model.save(model_folder(spark, kind, version))
     append_run(spark, experiment, run_name,
                {"model": "logistic_regression", "max_features": max_features, "ngram_range": "1,2",
                 "table": "reviews", "C": 1},
