@@ -8,8 +8,9 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def table_path(base: str, name: str) -> str:
@@ -45,6 +46,19 @@ def table_version(spark: SparkSession, base: str, name: str) -> str:
     return f"{files.agg(F.bit_xor('file').alias('all')).first()['all'] or 0:x}".replace("-", "n")
 
 
+def columns_like(df: DataFrame, schema: StructType, names: dict[str, str] | None = None) -> list[Column]:
+    """Columns of ``df`` under the names and types of ``schema``, matched by name without case and
+    underscores; ``names`` gives other spellings (lower-cased) and what they stand for.  Values that
+    don't fit the type, and columns that ``df`` lacks, are null."""
+    def plain(name: str) -> str:
+        return name.replace("_", "").lower()
+
+    stands_for = {plain(k): plain(v) for k, v in (names or {}).items()}
+    found = {stands_for.get(plain(c), plain(c)): c for c in df.columns}
+    return [(F.col(found[plain(f.name)]).try_cast(f.dataType) if plain(f.name) in found else F.lit(None).cast(f.dataType)).alias(f.name)
+            for f in schema]
+
+
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write ``df`` as Parquet into a new folder, or with ``append`` add to a table."""
     df.write.mode(mode).parquet(path)
