@@ -2,12 +2,10 @@
 
 For sorted values x_0 .. x_(n-1), quantile p is x_i + f * (x_(i+1) - x_i) with
 p * (n - 1) = i + f.  Only the order statistics x_i and x_(i+1) are needed.
-A column with at most ``limit`` values is sorted in one aggregation task.  A
-larger column is narrowed first: ``percentile_approx`` brackets each wanted rank,
-one counting pass checks the bracket and gives the number of values below it,
-and only the values inside the bracket (at most ``limit``) are sorted.  The
-narrowing repeats until the bracket is small enough, so no task or the driver
-ever holds more than ``limit`` values, however large the table.
+They are found by repeated histograms: each scan counts the values between two
+bounds in equal parts, and the search goes on in the part that holds the wanted
+rank.  All columns and ranks share the scans.  No task and not the driver holds
+a column, whatever its size; a histogram has a fixed number of parts.
 """
 
 from __future__ import annotations
@@ -15,12 +13,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-DEFAULT_LIMIT = 250_000
-APPROX_ACCURACY = 10_000
+BINS = 1024
 
 
 def valid_values(df: DataFrame, col: str):
@@ -54,106 +51,70 @@ def _ranks_for(n: int, probs: Sequence[float]) -> list[int]:
     return sorted(out)
 
 
-def _order_statistics(df: DataFrame, col: str, n: int, ranks: list[int], limit: int) -> dict[int, float]:
-    """Values at the given 0-based ranks among the n valid values of ``col``."""
-    result: dict[int, float] = {}
-    base = df.where(valid_values(df, col)).select(F.col(col).cast("double").alias("v"))
-    # Each pending job: (filter over v, offset of the subset, subset size, wanted ranks).
-    pending = [(F.lit(True), 0, n, ranks)]
-    while pending:
-        cond, offset, m, wanted = pending.pop()
-        sub = base.where(cond)
-        if m <= limit:
-            vals = sub.agg(F.sort_array(F.collect_list("v")).alias("s")).first()["s"]
-            for r in wanted:
-                result[r] = vals[r - offset]
-            continue
-        slack = 2.0 / APPROX_ACCURACY
-        groups: list[list[int]] = []
-        for r in wanted:
-            if groups and r - groups[-1][-1] <= 1:
-                groups[-1].append(r)
-            else:
-                groups.append([r])
-        probs = []
-        for g in groups:
-            probs.append(max(0.0, (g[0] - offset) / max(m - 1, 1) - slack))
-            probs.append(min(1.0, (g[-1] - offset) / max(m - 1, 1) + slack))
-        bounds = sub.agg(F.percentile_approx("v", probs, APPROX_ACCURACY).alias("b")).first()["b"]
-        aggs = []
-        for k in range(len(groups)):
-            lo, hi = bounds[2 * k], bounds[2 * k + 1]
-            aggs += [F.count_if(F.col("v") < lo).alias(f"below{k}"),
-                     F.count_if(F.col("v").between(lo, hi)).alias(f"inside{k}")]
-        counts = sub.agg(*aggs).first()
-        for k, g in enumerate(groups):
-            lo, hi = bounds[2 * k], bounds[2 * k + 1]
-            below, inside = counts[f"below{k}"], counts[f"inside{k}"]
-            first, last = g[0] - offset, g[-1] - offset
-            if below <= first and below + inside > last and inside < m:
-                pending.append((cond & F.col("v").between(lo, hi), offset + below, inside, g))
-            else:
-                # The bracket missed (approximation slack): split the subset at its
-                # approximate median instead, which always makes progress.
-                resolved, more = _split_at_median(sub, cond, offset, m, g)
-                result.update(resolved)
-                pending.extend(more)
-    return result
-
-
-def _split_at_median(sub: DataFrame, cond, offset: int, m: int, group: list[int]):
-    mid = sub.agg(F.percentile_approx("v", 0.5, APPROX_ACCURACY).alias("mid")).first()["mid"]
-    row = sub.agg(F.count_if(F.col("v") < mid).alias("below"),
-                  F.count_if(F.col("v") <= mid).alias("upto")).first()
-    below, upto = row["below"], row["upto"]
-    resolved: dict[int, float] = {}
-    lower = [r for r in group if r - offset < below]
-    upper = [r for r in group if r - offset >= upto]
-    for r in group:
-        if below <= r - offset < upto:
-            resolved[r] = mid
-    more = []
-    if lower:
-        more.append((cond & (F.col("v") < mid), offset, below, lower))
-    if upper:
-        more.append((cond & (F.col("v") > mid), offset + upto, m - upto, upper))
-    return resolved, more
-
-
-def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
-                    limit: int = DEFAULT_LIMIT) -> dict[str, dict]:
+def _ranges(df: DataFrame, values: dict[str, Column]) -> dict[str, Row]:
+    """Number, minimum and maximum of each column's valid values, in one scan."""
+    row = df.agg(*[F.struct(F.count(v).alias("n"), F.min(v).alias("low"), F.max(v).alias("high")).alias(f"r{i}")
+                   for i, v in enumerate(values.values())]).first()
+    return {c: row[f"r{i}"] for i, c in enumerate(values)}
+
+
+def _bin(v: Column, low: float, high: float, bins: int) -> Column:
+    """Which of ``bins`` equal parts of [low, high] a value lies in.  The ends get parts of their own
+    where a part has no width, so that each step divides the values."""
+    share = (v / 2 - F.lit(low / 2)) / F.lit(high / 2 - low / 2)  # halves, as the whole width may be infinite
+    inner = F.least(F.floor(F.nanvl(share, F.lit(1.0 / bins)) * bins), F.lit(bins - 1)).cast("int")
+    return F.when(v == low, 0).when(v == high, bins - 1).otherwise(inner)
+
+
+def _select(df: DataFrame, values: dict[str, Column], wanted: dict[str, list[int]], ranges: dict[str, Row],
+            bins: int) -> dict[tuple[str, int], float]:
+    """The values at the ``wanted`` 0-based ranks of every column.
+
+    A rank starts with its column's whole range.  Each scan counts the values of all open ranges
+    in ``bins`` parts, with the least and greatest of each part, and every rank goes on with its
+    part, until it is that part's first or last value."""
+    found: dict[tuple[str, int], float] = {}
+    open_ = {}  # (column, low, high) -> rank of the range's first value, wanted ranks
+    for c, ranks in wanted.items():
+        if ranks:
+            open_[c, ranges[c]["low"], ranges[c]["high"]] = (0, ranks)
+    while open_:
+        for key in [k for k in open_ if k[1] == k[2]]:
+            found |= {(key[0], r): key[1] for r in open_.pop(key)[1]}
+        if not open_:
+            break
+        jobs = list(open_.items())
+        inside = [F.when(values[c].between(low, high), F.struct(F.lit(i).alias("job"), _bin(values[c], low, high, bins).alias("bin"), values[c].alias("v")))
+                  for i, ((c, low, high), _) in enumerate(jobs)]
+        rows = df.select(F.explode(F.array_compact(F.array(*inside))).alias("x")).select("x.*")
+        parts = (rows.groupBy("job", "bin").agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("low"), F.max("v").alias("high"))
+                 .orderBy("job", "bin").collect())  # at most ``bins`` rows for each open range
+        open_ = {}
+        for i, ((c, _, _), (before, ranks)) in enumerate(jobs):
+            for part in (p for p in parts if p["job"] == i):
+                here = [r for r in ranks if before <= r < before + part["n"]]
+                found |= {(c, r): part["low"] for r in here if r == before}
+                found |= {(c, r): part["high"] for r in here if r == before + part["n"] - 1}
+                rest = [r for r in here if before < r < before + part["n"] - 1]
+                if rest:
+                    open_[c, part["low"], part["high"]] = (before, rest)
+                before += part["n"]
+    return found
+
+
+def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float], bins: int = BINS) -> dict[str, dict]:
     """``{col: {"n": count, p: quantile or None}}`` for every column, exact.
 
     Null values (and NaN in floating columns) are ignored; repeated values count
-    each time.  One aggregation counts every column; columns with at most
-    ``limit`` values are then sorted together in a second one.
-    """
+    each time.  All columns share the same scans."""
     cols = list(cols)
-    counts = df.agg(*[F.count_if(valid_values(df, c)).alias(c) for c in cols]).first()
-    out: dict[str, dict] = {c: {"n": int(counts[c])} for c in cols}
-    small = [c for c in cols if 0 < out[c]["n"] <= limit]
-    if small:
-        row = df.agg(*[
-            F.sort_array(F.collect_list(F.when(valid_values(df, c), F.col(c).cast("double")))).alias(c)
-            for c in small
-        ]).first()
-        for c in small:
-            vals = row[c]
-            n = out[c]["n"]
-            for p in probs:
-                out[c][p] = _interpolate(dict(enumerate(vals)), n, p) if n else None
-    for c in cols:
-        n = out[c]["n"]
-        if c in small:
-            continue
-        if n == 0:
-            for p in probs:
-                out[c][p] = None
-            continue
-        at = _order_statistics(df, c, n, _ranks_for(n, probs), limit)
-        for p in probs:
-            out[c][p] = _interpolate(at, n, p)
-    return out
+    if not cols:
+        return {}
+    values = {c: F.when(valid_values(df, c), F.col(c).cast("double")) for c in cols}
+    ranges = _ranges(df, values)
+    at = _select(df, values, {c: _ranks_for(ranges[c]["n"], probs) if ranges[c]["n"] else [] for c in cols}, ranges, bins)
+    return {c: {"n": int(ranges[c]["n"])} | {p: _interpolate({r: v for (x, r), v in at.items() if x == c}, ranges[c]["n"], p) for p in probs}
+            for c in cols}
 
 
 def iqr_fences(df: DataFrame, col: str, k: float) -> tuple[float, float] | None:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.functions.text import words
@@ -51,25 +53,63 @@ def top_words(df: DataFrame, clean_col: str, by: str, k: int = 100) -> DataFrame
     )
 
 
-def fold_plurals(counts: DataFrame, by: str) -> DataFrame:
-    """Merge the count of a word ending in ``s`` (not ``ss``) into its singular when the
-    singular also occurs in the same group.  One join of the counts with themselves."""
+def plural_bases(counts: DataFrame, by: str) -> DataFrame:
+    """``(by, word, base)`` for each word ending in ``s`` (not ``ss``) whose singular occurs in the
+    same group."""
     word = F.col("word")
-    plural = word.endswith("s") & ~word.endswith("ss") & (F.length(word) > 1)
-    singulars = counts.select(F.col(by).alias("_g"), F.col("word").alias("_single"))
-    cand = counts.withColumn("_single_of", F.when(plural, F.expr("substring(word, 1, length(word) - 1)")))
-    joined = cand.join(singulars, F.col(by).eqNullSafe(F.col("_g")) & (F.col("_single_of") == F.col("_single")),
-                       "left")
-    folded = joined.select(by, F.coalesce(F.col("_single"), F.col("word")).alias("word"), "n")
-    return folded.groupBy(by, "word").agg(F.sum("n").alias("n"))
-
-
-def cloud_weights(df: DataFrame, clean_col: str, by: str, max_words: int = 100) -> DataFrame:
-    """Word-cloud weights per group: plural forms folded into singulars, the
-    ``max_words`` most frequent words (ties by word), each weighted by its count over
-    the group's largest count."""
-    counts = fold_plurals(word_counts(df, clean_col, [by]), by)
-    ranked = counts.withColumn("rank", F.row_number().over(Window.partitionBy(by).orderBy(F.desc("n"), "word")))
-    top = ranked.where(F.col("rank") <= max_words)
-    return top.select(by, F.col("rank").cast("int").alias("rank"), "word", "n",
+    plural = word.endswith("s") & ~word.endswith("ss")
+    single = F.when(plural, F.expr("left(word, length(word) - 1)"))
+    singulars = counts.select(by, F.col("word").alias("base"))
+    return counts.select(by, "word", single.alias("base")).join(singulars, [by, "base"], "left_semi")
+
+
+def adjacent_pairs(df: DataFrame, clean_col: str, by: str) -> DataFrame:
+    """How often one word directly follows another: ``(by, first, second, n)``."""
+    found = words(clean_col)
+    both = F.arrays_zip(found.alias("first"), F.slice(found, 2, F.greatest(F.size(found), F.lit(1))).alias("second"))
+    return df.select(by, F.inline(both)).where("second is not null").groupBy(by, "first", "second").agg(F.count(F.lit(1)).alias("n"))
+
+
+def likelihood_ratio(both: Column, first: Column, second: Column, total: Column) -> Column:
+    """How far two words' common occurrences are from chance: twice the log-likelihood ratio of their
+    two-by-two table against independence."""
+    def part(seen: Column, a: Column, b: Column) -> Column:
+        return F.when(seen > 0, seen * F.log(seen * total / (a * b))).otherwise(0.0)
+
+    return 2 * (part(both, first, second) + part(first - both, first, total - second) + part(second - both, total - first, second)
+                + part(total - first - second + both, total - first, total - second))
+
+
+def cloud_weights(df: DataFrame, clean_col: str, by: str, stop_words: Sequence[str] = (), max_entries: int = 100,
+                  min_ratio: float = 30.0) -> DataFrame:
+    """The words and word pairs of a word cloud per group: by, rank, entry, n, weight.
+
+    Stop words are left out and plurals count as their singulars.  Two different words that
+    follow each other more often than chance, by a likelihood ratio above ``min_ratio``, are an entry of
+    their own, whose occurrences are taken off both words.  The ``max_entries`` most frequent
+    entries stay (ties by entry); ``weight`` is an entry's count over the group's largest."""
+    stop = list(stop_words)
+    counts = word_counts(df, clean_col, [by]).where(~F.col("word").isin(stop))
+    bases = plural_bases(counts, by)
+
+    def folded(rows: DataFrame, column: str) -> DataFrame:
+        own = bases.select(by, F.col("word").alias(column), "base")
+        return rows.join(own, [by, column], "left").withColumn(column, F.coalesce("base", column)).drop("base")
+
+    single = folded(counts, "word").groupBy(by, "word").agg(F.sum("n").alias("n"))
+    total = single.groupBy(by).agg(F.sum("n").alias("total"))
+    pairs = adjacent_pairs(df, clean_col, by).where(~F.col("first").isin(stop) & ~F.col("second").isin(stop))
+    pairs = (folded(folded(pairs, "first"), "second").where("first != second")
+             .groupBy(by, "first", "second").agg(F.sum("n").alias("n"))
+             .join(single.select(by, F.col("word").alias("first"), F.col("n").alias("_a")), [by, "first"])
+             .join(single.select(by, F.col("word").alias("second"), F.col("n").alias("_b")), [by, "second"])
+             .join(total, by))
+    a, b, n, of = (F.col(c).cast("double") for c in ("_a", "_b", "n", "total"))
+    usual = pairs.where((n * of > a * b) & (likelihood_ratio(n, a, b, of) > min_ratio)).select(by, "first", "second", "n")
+    taken = usual.select(by, F.explode(F.array("first", "second")).alias("word"), (-F.col("n")).alias("n"))
+    entries = (single.unionByName(taken).groupBy(by, F.col("word").alias("entry")).agg(F.sum("n").alias("n"))
+               .unionByName(usual.select(by, F.concat_ws(" ", "first", "second").alias("entry"), "n")).where("n > 0"))
+    ranked = entries.withColumn("rank", F.row_number().over(Window.partitionBy(by).orderBy(F.desc("n"), "entry")))
+    top = ranked.where(F.col("rank") <= max_entries)
+    return top.select(by, F.col("rank").cast("int").alias("rank"), "entry", "n",
                       (F.col("n") / F.max("n").over(Window.partitionBy(by))).alias("weight"))

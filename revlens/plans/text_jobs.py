@@ -90,10 +90,44 @@ def top_words_by_label(spark: SparkSession, base: str) -> DataFrame:
     return wd.top_words(labelled_reviews(read_table(spark, base, "reviews")), "clean", "label", 100)
 
 
+#: Words that a word cloud leaves out.
+CLOUD_STOP_WORDS = "a an and are be but for i in is it my of on or that the they this to was we with you".split()
+
+WORD_CLOUD_FREQUENCIES_SQL = f"""
+WITH c AS (SELECT {LABEL_SQL} AS label, regexp_extract_all({clean_sql('text')}, '[a-z]+') AS w
+           FROM reviews WHERE text IS NOT NULL AND sentiment IN (1, 2)),
+stop AS (SELECT unnest({CLOUD_STOP_WORDS!r}) AS word),
+words AS (SELECT label, word FROM (SELECT label, unnest(w) AS word FROM c) WHERE word NOT IN (SELECT word FROM stop)),
+known AS (SELECT DISTINCT label, word FROM words),
+base AS (SELECT k.label, k.word, coalesce(s.word, k.word) AS base
+         FROM known k LEFT JOIN known s
+           ON k.label = s.label AND k.word = s.word || 's' AND NOT k.word LIKE '%ss'),
+single AS (SELECT label, base AS word, count(*) AS n FROM words JOIN base USING (label, word) GROUP BY ALL),
+total AS (SELECT label, sum(n) AS total FROM single GROUP BY label),
+next AS (SELECT label, unnest(list_transform(range(1, len(w)), lambda i: {{'a': w[i], 'b': w[i + 1]}})) AS p FROM c),
+pair AS (SELECT next.label, x.base AS a, y.base AS b, count(*)::DOUBLE AS n
+         FROM next JOIN base x ON next.label = x.label AND p.a = x.word JOIN base y ON next.label = y.label AND p.b = y.word
+         WHERE x.base <> y.base GROUP BY ALL),
+cells AS (SELECT pair.*, x.n::DOUBLE AS na, y.n::DOUBLE AS nb, total::DOUBLE AS t
+          FROM pair JOIN single x ON pair.label = x.label AND a = x.word
+          JOIN single y ON pair.label = y.label AND b = y.word JOIN total ON pair.label = total.label),
+usual AS (SELECT label, a, b, n::BIGINT AS n FROM cells WHERE n > na * nb / t AND 2 * list_sum(list_transform(
+            [[n, na * nb / t], [na - n, na * (t - nb) / t], [nb - n, (t - na) * nb / t],
+             [t - na - nb + n, (t - na) * (t - nb) / t]],
+            lambda x: CASE WHEN x[1] > 0 THEN x[1] * ln(x[1] / x[2]) ELSE 0 END)) > 30),
+left_over AS (SELECT label, word AS entry, sum(n) AS n FROM (
+                SELECT * FROM single UNION ALL SELECT label, a, -n FROM usual UNION ALL SELECT label, b, -n FROM usual)
+              GROUP BY ALL),
+entries AS (SELECT * FROM left_over UNION ALL SELECT label, a || ' ' || b, n FROM usual),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY label ORDER BY n DESC, entry) AS rank FROM entries WHERE n > 0)
+SELECT label, rank::INTEGER AS rank, entry, n::BIGINT AS n, n / max(n) OVER (PARTITION BY label) AS weight
+FROM ranked WHERE rank <= 100"""
+
+
 def word_cloud_frequencies(spark: SparkSession, base: str) -> DataFrame:
-    """Per sentiment class, the weights a word cloud of the cleaned reviews is drawn from:
-    100 words, plurals folded into singulars, weight = count / the class's top count."""
-    return wd.cloud_weights(labelled_reviews(read_table(spark, base, "reviews")), "clean", "label", 100)
+    """Per sentiment class, the words and word pairs that a word cloud of the cleaned reviews is
+    drawn from, with their relative weights."""
+    return wd.cloud_weights(labelled_reviews(read_table(spark, base, "reviews")), "clean", "label", CLOUD_STOP_WORDS)
 
 
 MEAN_CLEAN_LENGTH_BY_LABEL_SQL = f"""

@@ -59,14 +59,22 @@ def test_nan_counts_as_missing(spark):
     assert r["missing"] == 2
 
 
-def test_exact_quantiles_bounded_path_matches_numpy(spark):
+@pytest.mark.parametrize("bins", [2, 7, 1024])
+def test_exact_quantiles_match_numpy_with_any_histogram(spark, bins):
+    """Clusters, ties, a long tail and infinite values; all columns share the scans."""
     rng = np.random.default_rng(7)
-    vals = np.concatenate([rng.normal(size=3000), np.full(500, 0.25), rng.integers(0, 5, 700)])
-    df = spark.createDataFrame([(float(v),) for v in vals], "v DOUBLE").repartition(5)
-    probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.99, 1.0]
-    q = exact_quantiles(df, ["v"], probs, limit=100)["v"]
+    mixed = np.concatenate([rng.normal(size=300), np.full(100, 0.25), rng.integers(0, 5, 90), [1e300, -1e300, 1e-300, 0.0]])
+    wide = np.concatenate([rng.integers(-10**12, 10**12, len(mixed) - 3).astype(float), [np.inf, -np.inf, np.inf]])
+    rows = [(float(a), float(b), None, float("nan")) for a, b in zip(mixed, wide)]
+    df = spark.createDataFrame(rows, "v DOUBLE, w DOUBLE, nothing DOUBLE, nan DOUBLE").repartition(5)
+    probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.99]
+    q = exact_quantiles(df, df.columns, probs, bins=bins)
     for p in probs:
-        assert q[p] == pytest.approx(float(np.quantile(vals, p)), abs=1e-12)
+        assert q["v"][p] == pytest.approx(float(np.quantile(mixed, p)), abs=1e-12)
+        assert q["nothing"][p] is None and q["nan"][p] is None
+    for p in probs[1:-1]:
+        assert q["w"][p] == pytest.approx(float(np.quantile(wide, p)))
+    assert q["w"][0.0] == -np.inf and q["nothing"]["n"] == 0
 
 
 def test_group_stats_null_group_last(spark):

@@ -58,8 +58,28 @@ def test_terms_and_ngrams(spark):
 def test_word_cloud_weights_fold_plurals(spark):
     from revlens.operators.words import cloud_weights
     df = spark.createDataFrame([("p", "cat cats cats dog glass glasses bus"), ("n", "cats")], "label STRING, clean STRING")
-    got = {(r["label"], r["word"]): (r["n"], r["weight"]) for r in cloud_weights(df, "clean", "label").collect()}
+    got = {(r["label"], r["entry"]): (r["n"], r["weight"]) for r in cloud_weights(df, "clean", "label").collect()}
     assert got[("p", "cat")] == (3, 1.0)
     assert ("p", "cats") not in got
     assert got[("p", "glass")] == (1, 1 / 3) and got[("p", "glasses")] == (1, 1 / 3)
     assert got[("n", "cats")] == (1, 1.0)
+
+
+def test_word_cloud_pairs_rank_above_chance(spark):
+    """A planted pair becomes an entry and its words lose those occurrences; words that merely are
+    frequent don't pair up, and stop words play no part."""
+    import random
+
+    from revlens.operators.words import cloud_weights
+    r = random.Random(5)
+    rows = []
+    for i in range(300):
+        words = [r.choice(["oak", "elm", "ash", "fir"]) for _ in range(12)] + ["the"] * 3
+        r.shuffle(words)
+        if i % 3 == 0:
+            words[5:5] = ["night", "trains"]
+        rows.append(("p", " ".join(words)))
+    rows += [("p", "night")] * 7
+    got = {x["entry"]: x["n"] for x in cloud_weights(spark.createDataFrame(rows, "label STRING, clean STRING"), "clean", "label", ["the"]).collect()}
+    assert got["night trains"] == 100 and got["night"] == 7 and "trains" not in got
+    assert set(got) == {"night trains", "night", "oak", "elm", "ash", "fir"}
