@@ -68,6 +68,40 @@ def drift_by_group(reference: DataFrame, scored: DataFrame, vocabulary: DataFram
                     "mean_confidence", "confidence_status"))
 
 
+def drift_without_group(reference: DataFrame, scored: DataFrame, vocabulary: DataFrame, by: str) -> DataFrame:
+    """The drift checks with each group of ``scored`` texts left out in turn.
+
+    One row per group, with the columns of ``drift_by_group``: n_texts is the group's own, the rest
+    describes all other texts together and is null if there are none.  Nothing is computed per
+    pair of groups: sums leave a group out by subtraction, and the words that go with a group are
+    those that no other group sends."""
+    sums = scored.groupBy(by).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("sentiment") == "positive").alias("pos"),
+        F.sum(F.length("text").cast("long")).alias("chars"), F.sum("confidence").alias("sure"))
+    vocab = vocabulary.select(F.col("term").alias("word"), F.lit(True).alias("known"))
+    senders = distinct_words(scored, "text", [by]).groupBy("word").agg(F.count(F.lit(1)).alias("senders"), F.first(by).alias("_only"))
+    marked = senders.join(F.broadcast(vocab), "word", "left").withColumn("unknown", F.col("known").isNull())
+    counts = [F.count(F.lit(1)).alias("words"), F.count_if("unknown").alias("unknown")]
+    own = marked.where("senders = 1").groupBy("_only").agg(*counts)
+    totals = (sums.agg(*[F.sum(c).alias(f"all_{c}") for c in ("n", "pos", "chars", "sure")])
+              .crossJoin(marked.agg(*counts).select(F.col("words").alias("all_words"), F.col("unknown").alias("all_unknown")))
+              .crossJoin(mean_length(reference, "ref_mean")))  # one row
+    rows = sums.join(own, F.col(by).eqNullSafe(F.col("_only")), "left").crossJoin(F.broadcast(totals))
+
+    def rest(column: str) -> Column:
+        return F.col(f"all_{column}") - F.coalesce(column, F.lit(0))
+
+    n, others = rest("n"), rest("n") > 0
+    positive, negative = rest("pos") * 100.0 / n, (n - rest("pos")) * 100.0 / n
+    length = relative_change_pct(rest("chars") / n, F.coalesce("ref_mean", F.lit(0.0)))
+    unknown, sure = rounded_percent(rest("unknown"), rest("words")), F.round(rest("sure") / n, 4)
+    found = {"pct_positive": positive, "prediction_status": st.prediction_status(positive, negative),
+             "length_pct": length, "length_status": st.length_status(length),
+             "unknown_pct": unknown, "vocabulary_status": st.vocabulary_status(unknown),
+             "mean_confidence": sure, "confidence_status": st.confidence_status(sure)}
+    return rows.select(by, F.col("n").alias("n_texts"), *[F.when(others, v).alias(c) for c, v in found.items()])
+
+
 def vocabulary_drift(current: DataFrame, vocabulary: DataFrame, text_col: str = "text",
                      alert: float = 50.0, warning: float = 35.0, n_examples: int = 10,
                      by: list[str] | None = None) -> DataFrame:

@@ -174,6 +174,13 @@ def find_anomalies(df: DataFrame, rules: Sequence[Rule] | None, preview_rows: in
     )
 
 
+def broken_rules(rules: Sequence[Rule], severity: str | None = None) -> Column:
+    """The ids of the rules that a row matches, ascending; of one severity or all."""
+    hits = [F.when(_matches(r), F.lit(r.rule_id).cast("long")) for r in sorted(rules, key=lambda r: r.rule_id)
+            if severity in (None, r.severity)]
+    return F.array_compact(F.array(*hits)) if hits else F.array().cast("array<bigint>")
+
+
 def rule_match_counts(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """``(rule_id, n_matches)`` for every rule, from one scan of ``df``."""
     spark = df.sparkSession

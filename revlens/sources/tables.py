@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 def table_path(base: str, name: str) -> str:
@@ -46,17 +46,30 @@ def table_version(spark: SparkSession, base: str, name: str) -> str:
     return f"{files.agg(F.bit_xor('file').alias('all')).first()['all'] or 0:x}".replace("-", "n")
 
 
-def columns_like(df: DataFrame, schema: StructType, names: dict[str, str] | None = None) -> list[Column]:
-    """Columns of ``df`` under the names and types of ``schema``, matched by name without case and
-    underscores; ``names`` gives other spellings (lower-cased) and what they stand for.  Values that
-    don't fit the type, and columns that ``df`` lacks, are null."""
+def matching_columns(df: DataFrame, schema: StructType, names: dict[str, str] | None = None) -> dict[str, str]:
+    """For the columns of ``schema`` that ``df`` has, their names in ``df``, matched without case and
+    underscores; ``names`` gives other spellings and what they stand for."""
     def plain(name: str) -> str:
         return name.replace("_", "").lower()
 
     stands_for = {plain(k): plain(v) for k, v in (names or {}).items()}
     found = {stands_for.get(plain(c), plain(c)): c for c in df.columns}
-    return [(F.col(found[plain(f.name)]).try_cast(f.dataType) if plain(f.name) in found else F.lit(None).cast(f.dataType)).alias(f.name)
-            for f in schema]
+    return {f.name: found[plain(f.name)] for f in schema if plain(f.name) in found}
+
+
+def columns_like(df: DataFrame, schema: StructType, names: dict[str, str] | None = None) -> list[Column]:
+    """The ``matching_columns`` of ``df`` under the names and types of ``schema``.  Values that the
+    type can't hold exactly, and columns that ``df`` lacks, are null."""
+    found = matching_columns(df, schema, names)
+
+    def fitted(f: StructField) -> Column:
+        if f.name not in found:
+            return F.lit(None).cast(f.dataType)
+        source, given = F.col(found[f.name]), df.schema[found[f.name]].dataType
+        value = source.try_cast(f.dataType)
+        return value if isinstance(given, StringType) else F.when(value.try_cast(given) == source, value)
+
+    return [fitted(f).alias(f.name) for f in schema]
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:

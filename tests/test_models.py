@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from revlens.operators import classify as clf
 from revlens.operators.linear import fit_linear
@@ -214,6 +215,13 @@ def test_preprocessor_statistics(spark):
     assert [long[f"s={c}"] for c in ["None", "a", "b", "c"]] == [0.0, 0.0, 0.0, 0.0]
 
 
+def test_columns_with_too_many_categories_are_an_error(spark):
+    df = spark.range(50).select("id", F.concat(F.lit("value "), "id").alias("s"))
+    assert len(TabularPreprocessor.fit(df, ["id"], max_categories=50).categories["s"]) == 50
+    with pytest.raises(ValueError, match="Column s"):
+        TabularPreprocessor.fit(df, ["id"], max_categories=49)
+
+
 def test_ridge_and_lasso_exact(spark):
     df = _house_frame(spark)
     pre = TabularPreprocessor.fit(df, exclude=["house_id", "sale_price"])

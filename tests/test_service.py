@@ -93,3 +93,53 @@ def test_drift_of_a_file_equals_the_report_on_its_texts(spark, sf0001, scratch):
     assert (row.length_pct, row.length_status) == found["length", "pct"]
     assert (row.unknown_pct, row.vocabulary_status) == found["vocabulary", "pct"]
     assert (row.mean_confidence, row.confidence_status) == found["confidence", "mean"]
+
+
+def test_leaving_a_client_out_equals_the_report_on_the_others(spark, sf0001, scratch):
+    from revlens.plans.request_jobs import current_texts_of
+    rows = {r.client_id: r for r in service.drift_without_client(spark, sf0001).collect()}
+    texts = current_texts_of(spark, sf0001)
+    assert sum(r.n_texts for r in rows.values()) == texts.count()
+    busiest = max((c for c in rows if c is not None), key=lambda c: rows[c].n_texts)
+    for n, client in enumerate((busiest, None)):
+        others = texts.where(~F.col("client_id").eqNullSafe(F.lit(client)))
+        report = model_jobs.compare_texts(read_table(spark, sf0001, "reviews"), others, model_jobs.sentiment_model(spark, sf0001), f"{scratch}/{n}")
+        found = {(r["check"], r["metric"]): (r["value"], r["status"]) for r in report.collect()}
+        r = rows[client]
+        assert (r.pct_positive, r.prediction_status) == (pytest.approx(found["prediction", "pct_positive"][0]), found["prediction", "pct_positive"][1])
+        assert (r.length_pct, r.length_status) == found["length", "pct"] and (r.unknown_pct, r.vocabulary_status) == found["vocabulary", "pct"]
+        assert (r.mean_confidence, r.confidence_status) == (pytest.approx(found["confidence", "mean"][0], abs=1e-4), found["confidence", "mean"][1])
+
+
+def test_reasons_add_up_to_the_decisions(spark, sf0001):
+    """Over all negative texts, the contributions are the part of the decision values that the terms make."""
+    import math
+    rows = service.complaint_reasons(spark, sf0001).collect()
+    fitted = model_jobs.sentiment_model(spark, sf0001)
+    texts = model_jobs.scored_current(spark, sf0001).where("sentiment = 'negative'").select("p_positive").collect()
+    margins = sum(math.log(r.p_positive / (1 - r.p_positive)) for r in texts)
+    assert sum(r.contribution for r in rows) == pytest.approx(len(texts) * fitted.intercept - margins, rel=1e-6)
+    for day in {r.window_start for r in rows}:
+        ordered = sorted((r for r in rows if r.window_start == day), key=lambda r: r["rank"])
+        assert [r["rank"] for r in ordered] == list(range(1, len(ordered) + 1))
+        assert all(a.contribution >= b.contribution for a, b in zip(ordered, ordered[1:]))
+
+
+def test_records_are_admitted_by_rules_and_types(spark):
+    from revlens.operators.profiling import Rule
+    from revlens.plans.admission_jobs import check_records
+    schema = spark.createDataFrame([], "house_id BIGINT, living_area BIGINT, fence STRING").schema
+    rules = [Rule(7, "living_area > 100", "warning"), Rule(3, "living_area < 0", "critical"), Rule(5, "fence = 'none'", "warning")]
+    rows = [(1, 1, 50.0, None), (1, 2, 101.0, "none"), (1, 3, -1.0, None), (1, 4, 7.5, None), (1, 5, None, "none"), (1, 5, None, "none")]
+    records = spark.createDataFrame(rows, "file_id BIGINT, Id BIGINT, GrLivArea DOUBLE, Fence STRING")
+    got = check_records(records.withColumn("unknown", F.lit("x")), "Id", schema, rules, {"Id": "house_id", "GrLivArea": "living_area"}).collect()
+    assert sorted((r.record, r.broken_rules, r.admitted) for r in got) == [
+        (1, [], True), (2, [5, 7], True), (3, [3], False), (4, [], False), (5, [5], True), (5, [5], True)]
+    assert {r.record: r.row.living_area for r in got} == {1: 50, 2: 101, 3: -1, 4: None, 5: None}
+
+
+def test_delivered_records_all_get_a_row(spark, sf001):
+    from revlens.plans.admission_jobs import admit_delivered_records
+    rows = admit_delivered_records(spark, sf001)
+    counts = {r["target_table"]: r["count"] for r in rows.groupBy("target_table").count().collect()}
+    assert counts == {"reviews": ingest_jobs.parse_review_files(spark, sf001).count(), "houses": ingest_jobs.parse_house_files(spark, sf001).count()}
