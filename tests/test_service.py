@@ -143,3 +143,18 @@ def test_delivered_records_all_get_a_row(spark, sf001):
     rows = admit_delivered_records(spark, sf001)
     counts = {r["target_table"]: r["count"] for r in rows.groupBy("target_table").count().collect()}
     assert counts == {"reviews": ingest_jobs.parse_review_files(spark, sf001).count(), "houses": ingest_jobs.parse_house_files(spark, sf001).count()}
+
+
+def test_calibration_lowers_the_error_it_was_fitted_on(spark, sf0001):
+    from pyspark.ml.regression import IsotonicRegressionModel
+    from revlens.sources.tables import table_version
+    rows = {(r.part, r.probability): r for r in service.calibrate_confidence(spark, sf0001).collect()}
+    assert rows["fit", "calibrated"].brier <= rows["fit", "raw"].brier
+    assert all(rows[part, "raw"].n == rows[part, "calibrated"].n for part, _ in rows)
+    assert sum(r.n for r in rows.values()) == 2 * service.labelled_requests(spark, sf0001).count()
+    saved = IsotonicRegressionModel.load(newest_model(spark, "sentiment_calibration", table_version(spark, sf0001, "reviews")))
+    steps = saved.transform(spark.createDataFrame([(i / 100,) for i in range(101)], "raw DOUBLE")).orderBy("raw").collect()
+    assert all(a.calibrated <= b.calibrated for a, b in zip(steps, steps[1:]))
+    # without requests to fit on, nothing is corrected
+    late = service.calibrate_confidence(spark, sf0001, test_from="2020-01-01 00:00:00+00:00").collect()
+    assert {r.part for r in late} == {"test"} and len({r.brier for r in late}) == 1
