@@ -158,3 +158,20 @@ def test_calibration_lowers_the_error_it_was_fitted_on(spark, sf0001):
     # without requests to fit on, nothing is corrected
     late = service.calibrate_confidence(spark, sf0001, test_from="2020-01-01 00:00:00+00:00").collect()
     assert {r.part for r in late} == {"test"} and len({r.brier for r in late}) == 1
+
+
+def test_swapped_labels_are_found(spark):
+    """Made-up reviews whose words fit one label; some labels are then swapped."""
+    r = random.Random(9)
+    rows, swapped = [], set()
+    for i in range(500):
+        sentiment = 1 + i % 2
+        text = " ".join(r.choice([["dull", "damp", "slow"], ["neat", "warm", "quick"]][i % 2]) for _ in range(3)) + f" item {chr(97 + i % 26)}{chr(97 + i // 26)}"
+        if i % 25 == 0:
+            sentiment = 3 - sentiment
+            swapped.add(text)
+        rows += [(sentiment, "t", text)] * (1 + i % 3)
+    reviews = spark.createDataFrame(rows, "sentiment BIGINT, title STRING, text STRING")
+    found = service.contradicted_labels(model_jobs.labelled_corpus(reviews)).collect()
+    assert {x.text for x in found} == swapped
+    assert all(x.confidence >= 0.5 and x.n_rows == sum(t == x.text for _, _, t in rows) for x in found)
