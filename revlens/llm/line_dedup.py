@@ -6,10 +6,11 @@ each.  Only these prefixes are joined.  The lengths of the sets, the places of t
 and a sketch of each set in 128 bits (every word flips one, so at most as many bits differ as
 words do) rule out nearly all other pairs before whole sets are compared.
 
-Lines are read in the order of document id and line number.  To keep large groups of similar
-lines linear, a line that looks like the earliest line of its length with the same word is
-compared with that one; only others, and those that this comparison leaves unmatched, meet all
-earlier lines.  Everything is DataFrame expressions.
+Lines are read in the order of document id and line number.  One similar earlier line is enough
+to remove a line, which keeps large groups of similar lines linear: a line that looks like the
+earliest line of its length with the same word need not meet the others, and of all lines that it
+met, only the one with the closest sketch is compared first.  Just the lines that this leaves
+unmatched meet all earlier lines and are compared with each.  Everything is DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -64,13 +65,17 @@ def _sketch(words: Column, half: int) -> Column:
     return F.aggregate(words, F.lit(0).cast("long"), flip)
 
 
+def _differing(a: str, b: str) -> Column:
+    """How many bits of two sketches differ."""
+    return sum(F.bit_count(F.col(f"{a}.{half}").bitwiseXOR(F.col(f"{b}.{half}"))) for half in ("low", "high"))
+
+
 def _may_match(a: str, b: str, threshold: float) -> Column:
     """Length, positional and sketch filter for two sets (columns below ``a`` and ``b``) that share a word."""
     n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
     common = F.least(n - F.col(f"{a}.place"), m - F.col(f"{b}.place"))
     least = F.ceil(F.lit(threshold / (1 + threshold)) * (n + m) - 1e-9)
-    differ = sum(F.bit_count(F.col(f"{a}.{half}").bitwiseXOR(F.col(f"{b}.{half}"))) for half in ("low", "high"))
-    return ((differ <= n + m - 2 * least) & (common >= least)
+    return ((_differing(a, b) <= n + m - 2 * least) & (common >= least)
             & (F.least(n, m) >= threshold * F.greatest(n, m) - 1e-9))
 
 
@@ -119,16 +124,19 @@ def _similar_lines(documents: DataFrame, lines: DataFrame, classes: Column, thre
     led = (dealt.select("word", row.alias("a"))
            .withColumn("b", F.first("a").over(Window.partitionBy("word", "a.n").orderBy("a.doc_id", "a.line_no"))))
     like = _may_match("a", "b", threshold) & before
-    near = led.where(like).select(*pair, F.lit(True).alias("led"))
-    far = led.where(~like).drop("b").join(others, "word").where(like).select(*pair, F.lit(False).alias("led"))
-    pairs = _stored(near.union(far).groupBy("line", "earlier").agg(F.max("led").alias("led")))
-    matched = _stored(_similar(pairs, documents, classes, threshold))
+    found = [*pair, _differing("a", "b").alias("differing")]
+    near = led.where(like).select(*found, F.lit(True).alias("led"))
+    far = led.where(~like).drop("b").join(others, "word").where(like).select(*found, F.lit(False).alias("led"))
+    pairs = _stored(near.union(far).groupBy("line", "earlier", "differing").agg(F.max("led").alias("led")))
+    closest = pairs.groupBy("line").agg(F.min(F.struct("differing", "earlier")).alias("first")).select("line", "first.earlier")
+    matched = _stored(_similar(closest, documents, classes, threshold))
 
     # Whoever only looked like its leader has yet to meet the others.
-    open_ = _stored(pairs.where("led").select("line").distinct().join(matched, "line", "left_anti").select("line.*"))
+    left = _stored(pairs.join(matched, "line", "left_anti"))
+    open_ = left.where("led").select("line.*").distinct()
     again = prefixes.join(F.broadcast(open_) if open_.count() <= LOOKED_UP else open_, ["doc_id", "line_no"], "left_semi")
-    rest = _stored(postings(again).select("word", row.alias("a")).join(others, "word").where(like).select(*pair).distinct()
-                   .join(pairs, ["line", "earlier"], "left_anti"))
+    rest = _stored(postings(again).select("word", row.alias("a")).join(others, "word").where(like).select(*pair)
+                   .union(left.select("line", "earlier")).distinct())
     return matched.union(_similar(rest, documents, classes, threshold)).select("line.*")
 
 
