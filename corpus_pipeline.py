@@ -16,27 +16,35 @@ from revlens.sources.tables import read_table
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a language: null, empty and letterless texts."""
+    """Drop documents without a language: null, empty and letterless texts.  If no document names
+    its language, there is nothing to learn from, and all of them go."""
     return docs.where(language.in_known_language(language.fit(docs)))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut lines that repeat earlier ones; drop documents of which nothing is left."""
+    """Cut lines that repeat earlier ones; drop documents of which nothing is left.
+
+    Documents without an id, and those without lines, stay as they are.  ``n_chars``, where there
+    is such a column, follows the new text."""
     found = line_dedup.repeated_lines(docs).where("size(removed) > 0")
-    kept = docs.join(found, "doc_id", "left").where("removed is null or size(removed) < n_lines")
-    text = F.when(F.col("removed").isNull(), F.col("text")).otherwise(line_dedup.without_lines(F.col("text"), F.col("removed")))
-    return (kept.withColumn("text", text).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-            .select(docs.columns))
+    kept = (docs.select("doc_id", F.struct("*").alias("document")).join(found, "doc_id", "left")
+            .where("removed is null or size(removed) < n_lines"))
+    whole, text = F.col("removed").isNull(), F.col("document.text")
+    text = F.when(whole, text).otherwise(line_dedup.without_lines(text, F.col("removed")))
+    changed = {"text": text}
+    if "n_chars" in docs.columns:
+        changed["n_chars"] = F.when(whole, F.col("document.n_chars")).otherwise(F.length(text).cast(docs.schema["n_chars"].dataType))
+    return kept.select(*[changed.get(c, F.col("document").getField(c)).alias(c) for c in docs.columns])
 
 
 def one_of_each_kind(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each class of near duplicates."""
+    """Keep the first document of each class of near duplicates; documents without an id stay."""
     later = near_duplicates.near_duplicates(docs).where("class_id != doc_id").select("doc_id")
     return docs.join(later, "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that repeat benchmark items to a telling part."""
+    """Drop documents that repeat benchmark items to a telling part; those without an id stay."""
     passages = contamination.find_passages(docs, read_table(spark, sf_dir, "benchmark"))
     found = contamination.summarise(passages).where("contaminated").select("doc_id")
     return docs.join(found, "doc_id", "left_anti").select(docs.columns)
