@@ -21,8 +21,8 @@ from revlens.llm.text import words
 
 WINDOW = 13
 BLOCK = 2
-#: Benchmark items that one pass over the documents looks for.
-ITEMS_PER_PASS = 20_000
+#: Word windows that one pass over the documents looks for (about 200 MB).
+PATTERNS_PER_PASS = 200_000
 MATCHES = "array<struct<item_id: string, first_word: long, last_word: long>>"
 
 
@@ -84,13 +84,14 @@ def occurrences(text: list[bytes], sets: list[PatternSet]) -> list[dict]:
 
 
 def find_passages(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW,
-                  items_per_pass: int = ITEMS_PER_PASS) -> DataFrame:
+                  patterns_per_pass: int = PATTERNS_PER_PASS) -> DataFrame:
     """One row per document: doc_id, n_words, and ``matches``, the word runs that each benchmark
     item covers (item_id, first_word, last_word, counted from 0).
 
     Null and wordless texts have no words and no matches; repeated rows are searched alike;
-    items without an id or words match nothing.  Only ``items_per_pass`` items are held at a
-    time: a larger benchmark takes several passes over the documents, whose matches add up.
+    items without an id or words match nothing.  Only ``patterns_per_pass`` windows are held at a
+    time: a larger benchmark takes several passes over the documents, whose matches add up.  An
+    item that no pass has room for is cut between windows; its runs of words may then overlap.
     """
     items = benchmark.where(F.col("item_id").isNotNull() & F.col("text").isNotNull())
     items = items.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("binary").alias("text"))
@@ -104,16 +105,20 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, window: int = WIND
         return documents.select("doc_id", F.col("text").cast("binary").alias("text"), F.xxhash64("text").alias("key")).mapInPandas(
             run, f"doc_id long, n_words long, matches {MATCHES}, key long").withColumn("part", F.lit(passes))
 
-    found, held, passes = None, [], 0
+    found, held, room, passes = None, [], patterns_per_pass, 0
 
     def flush() -> DataFrame:
         more = search(compile_patterns(held, window))
         return more if found is None else found.unionByName(more)
 
     for row in items.toLocalIterator():
-        held.append((row.item_id, bytes(row.text)))
-        if len(held) == items_per_pass:
-            found, held, passes = flush(), [], passes + 1
+        own, start = words(bytes(row.text)), 0
+        while own and start < max(1, len(own) - window + 1):
+            held.append((row.item_id, b" ".join(own[start:start + room + window - 1])))
+            taken = min(room, max(1, len(own) - window + 1 - start))
+            start, room = start + taken, room - taken
+            if not room:
+                found, held, room, passes = flush(), [], patterns_per_pass, passes + 1
     if held or found is None:
         found, passes = flush(), passes + 1
     if passes == 1:

@@ -116,7 +116,7 @@ def test_benchmark_passages_match_brute_force(spark):
     texts = [" ".join(r.choice(vocabulary) for _ in range(r.randint(0, 60))) for _ in range(40)]
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
     for per_pass in (100, 2):
-        found = contamination.summarise(contamination.find_passages(docs(spark, texts), benchmark, window=5, items_per_pass=per_pass))
+        found = contamination.summarise(contamination.find_passages(docs(spark, texts), benchmark, window=5, patterns_per_pass=per_pass))
         rows = {x.doc_id: x for x in found.collect()}
         for i, text in enumerate(texts):
             own, hit, held = text.split(), set(), set()
@@ -137,7 +137,7 @@ def test_several_passes_return_the_rows_of_one(spark):
     benchmark = spark.createDataFrame([(1, "a b"), (2, "c d"), (3, "b c")], "item_id long, text string")
 
     def found(per_pass):
-        passages = contamination.find_passages(documents, benchmark, items_per_pass=per_pass).collect()
+        passages = contamination.find_passages(documents, benchmark, patterns_per_pass=per_pass).collect()
         return sorted((str(x.doc_id), x.n_words, sorted(map(tuple, x.matches))) for x in passages)
 
     assert len(found(3)) == len(rows) and found(1) == found(2) == found(3)
