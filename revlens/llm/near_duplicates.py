@@ -170,7 +170,8 @@ def candidate_links(signatures: DataFrame, threshold: float, runs: int) -> DataF
 
 def _verify(rows: pd.DataFrame, threshold: float) -> pd.DataFrame:
     """Each document's number of similar documents in the other block of a pair of blocks (in its
-    own, if the pair is one block), copies included, and the smallest of these."""
+    own, if the pair is one block), copies included, and the smallest document that a chain of
+    such links leads to."""
     rows = rows.sort_values("doc_id")
     sets = [shingles(text) for text in rows["text"]]
     sizes = np.array([len(x) for x in sets])
@@ -181,7 +182,8 @@ def _verify(rows: pd.DataFrame, threshold: float) -> pd.DataFrame:
     bounds = np.r_[0, np.cumsum(np.bincount(code))]
     owners, ends = owner[order], np.cumsum(sizes)
     two = rows["left"].iloc[0] != rows["right"].iloc[0]
-    found = []
+    first = np.arange(len(sets))
+    linked, links = [], []
     for i, end in enumerate(ends.tolist()):
         own = code[end - sizes[i]:end]
         common = np.zeros(len(sets), np.int64)
@@ -195,8 +197,11 @@ def _verify(rows: pd.DataFrame, threshold: float) -> pd.DataFrame:
         if two:
             alike &= part != part[i]
         if alike.any():
-            found.append((ids[i], int(copies[alike].sum()), ids[alike].min()))
-    return pd.DataFrame(found, columns=["a", "links", "b"])
+            linked.append(i)
+            links.append(int(copies[alike].sum()))
+            chains = np.union1d(first[alike], first[i])
+            first[np.isin(first, chains)] = chains[0]
+    return pd.DataFrame({"a": ids[linked], "links": np.array(links, np.int64), "b": ids[first[linked]]})
 
 
 def near_duplicates(documents: DataFrame, threshold: float = 0.8, recall: float = 0.999) -> DataFrame:

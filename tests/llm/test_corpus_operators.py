@@ -198,6 +198,16 @@ def test_near_duplicates_match_brute_force(spark, monkeypatch, block):
         assert all(rows[i].class_id == rows[j].class_id for j in alike)
 
 
+@pytest.mark.parametrize("block", [near_duplicates.BLOCK, 2])
+def test_a_chain_of_links_is_one_class_in_any_order(spark, monkeypatch, block):
+    """Only neighbours in the chain 0 - 2 - 3 - 1 are similar; the link 2 - 3 joins its halves."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
+    text = [f"word{i}" for i in range(60)]  # made-up text
+    texts = [" ".join(text[start:start + 44]) for start in (0, 12, 4, 8)]
+    rows = {x.doc_id: (x.class_id, x.n_links) for x in near_duplicates.near_duplicates(docs(spark, texts)).collect()}
+    assert rows == {0: (0, 1), 1: (0, 1), 2: (0, 2), 3: (0, 2)}
+
+
 def test_repeated_lines_match_brute_force(spark):
     r = random.Random(6)
     pool = [prose(i, r.randint(1, 12)) for i in range(20)]
