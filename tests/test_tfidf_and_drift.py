@@ -118,3 +118,12 @@ def test_vocabulary_drift_per_group(spark, train_docs):
     got = {r["client_id"]: (r["n_words"], r["n_unknown"], r["pct"], r["status"])
            for r in drift.vocabulary_drift(cur, vocab, by=["client_id"], n_examples=0).collect()}
     assert got == {1: (3, 2, 66.7, "alert"), None: (3, 1, 33.3, "ok")}
+
+
+def test_terms_are_counted_within_their_rows(spark):
+    from revlens.operators.tfidf import term_counts
+    docs = spark.createDataFrame([(1, ["b", "a", "b"]), (2, ["b"]), (3, []), (4, None)], "id BIGINT, terms ARRAY<STRING>")
+    counts = term_counts(docs, ["id"])
+    assert sorted(map(tuple, counts.collect())) == [(1, "a", 1), (1, "b", 2), (2, "b", 1)]
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan and "Exchange" not in plan
