@@ -61,6 +61,18 @@ def test_logistic_regression_matches_newton(spark):
     assert np.max(np.abs(conf_ref - conf_got) / conf_ref) < 1e-4
 
 
+def test_fit_reads_its_rows_once(spark):
+    X, y = _sparse_problem(n=60)
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(label):
+        read.add(1)
+        return label
+
+    fit_linear(_rows(spark, X, y).withColumn("y", F.udf(seen, "double")("y")), X.shape[1])
+    assert read.value == 60
+
+
 def test_squared_hinge_svm_matches_newton(spark):
     X, y = _sparse_problem(seed=5)
     lm = fit_linear(_rows(spark, X, y), X.shape[1], "squared_hinge", 1.0, penalize_intercept=True)

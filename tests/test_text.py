@@ -55,6 +55,12 @@ def test_terms_and_ngrams(spark):
     assert rows[3]["g3"] == ["one two three", "two three four"]
 
 
+def test_terms_clean_and_split_a_text_once(spark):
+    df = spark.createDataFrame([("Good a VALUE now",), (None,)], "text STRING").select(terms(clean_text("text"), 3).alias("t"))
+    assert [r["t"] for r in df.collect()] == [["good", "value", "now", "good value", "value now", "good value now"], None]
+    assert df._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all(") <= 1
+
+
 def test_word_cloud_weights_fold_plurals(spark):
     from revlens.operators.words import cloud_weights
     df = spark.createDataFrame([("p", "cat cats cats dog glass glasses bus"), ("n", "cats")], "label STRING, clean STRING")
