@@ -2,6 +2,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from revlens.operators import tfidf
 from revlens.operators import drift
 from revlens.operators.classify import binary_metrics
 from revlens.operators.tfidf import fit_vocabulary, tfidf_long, with_terms
@@ -127,3 +128,22 @@ def test_terms_are_counted_within_their_rows(spark):
     assert sorted(map(tuple, counts.collect())) == [(1, "a", 1), (1, "b", 2), (2, "b", 1)]
     plan = counts._jdf.queryExecution().executedPlan().toString()
     assert "Aggregate" not in plan and "Exchange" not in plan
+
+
+def test_folds_share_one_count_of_the_terms(spark):
+    """Vocabularies and features are those of a fit on the other folds alone."""
+    texts = ["good book", "bad book bad", "good good film", None, "", "poor film", "good book again", "film book"]
+    docs = spark.createDataFrame([(i, t, i % 3) for i, t in enumerate(texts)], "id INT, clean STRING, fold INT")
+    docs = tfidf.with_terms(docs)
+    found = tfidf.fit_fold_vocabularies(docs, "fold", 3, max_features=5)
+    aligned = tfidf.align_vocabularies(found)
+    counted = tfidf.with_counts(docs, aligned[0])
+
+    def weights(rows, vocabulary):
+        names = {r["index"]: r["term"] for r in vocabulary.collect()}
+        return {r.id: {names[i]: pytest.approx(x) for i, x in zip(r.features.indices.tolist(), r.features.values) if x} for r in rows.collect()}
+
+    for fold in range(3):
+        alone = tfidf.fit_vocabulary(docs.where(f"fold != {fold}"), 5)
+        assert found[fold].collect() == alone.collect()
+        assert weights(tfidf.weigh_counts(counted, aligned[fold]), aligned[fold]) == weights(tfidf.with_features(docs, alone), alone)
