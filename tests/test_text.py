@@ -89,3 +89,21 @@ def test_word_cloud_pairs_rank_above_chance(spark):
     got = {x["entry"]: x["n"] for x in cloud_weights(spark.createDataFrame(rows, "label STRING, clean STRING"), "clean", "label", ["the"]).collect()}
     assert got["night trains"] == 100 and got["night"] == 7 and "trains" not in got
     assert set(got) == {"night trains", "night", "oak", "elm", "ash", "fir"}
+
+
+def test_terms_of_whole_batches_equal_those_of_each_text():
+    import random
+    import re
+
+    import pyarrow as pa
+
+    from revlens.functions.letter_runs import term_lists
+    r = random.Random(1)
+    texts = [r.choice([None, "".join(r.choice("ab é c1") for _ in range(r.randrange(12)))]) for _ in range(2000)]
+
+    def plain(text):
+        found = re.findall("[a-z]{2,}", text)
+        return [" ".join(found[i:i + n]) for n in (1, 2, 3) for i in range(len(found) - n + 1)]
+
+    assert term_lists(pa.array(["x", *texts]).slice(1), 3).to_pylist() == [None if t is None else plain(t) for t in texts]
+    assert term_lists(pa.array([], pa.string()), 2).to_pylist() == []

@@ -147,3 +147,9 @@ def test_folds_share_one_count_of_the_terms(spark):
         alone = tfidf.fit_vocabulary(docs.where(f"fold != {fold}"), 5)
         assert found[fold].collect() == alone.collect()
         assert weights(tfidf.weigh_counts(counted, aligned[fold]), aligned[fold]) == weights(tfidf.with_features(docs, alone), alone)
+
+
+def test_terms_are_counted_before_they_are_shuffled(spark):
+    docs = spark.createDataFrame([(["a", "b", "a"],)] * 500 + [([],), (None,)], "terms ARRAY<STRING>").coalesce(1)
+    assert tfidf._partial_counts(docs, "terms", tfidf.F.lit(0)).count() == 2
+    assert sorted(map(tuple, tfidf.term_statistics(docs).collect())) == [("a", 1000, 500), ("b", 500, 500)]
