@@ -15,12 +15,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark.ml.feature import ElementwiseProduct
-from pyspark.ml.linalg import DenseVector
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.functions.text import clean_text, terms as terms_expr
+from revlens.functions.text import terms as terms_expr, without_links
 from revlens.operators.linear import fit_linear
 from revlens.operators.tfidf import index_and_weight, with_features
 
@@ -48,22 +47,24 @@ class TextClassifier:
         """The ``keep`` columns of every row with ``sentiment`` and, for probabilistic
         models, ``p_positive`` and ``confidence`` (the larger class probability, unrounded);
         the SVM gives ``decision`` instead.  Each text is scored within its row."""
-        found = terms_expr(clean_text(text_col, self.keep_tags), self.max_n)
+        found = terms_expr(without_links(text_col, self.keep_tags), self.max_n)
         rows = with_features(docs.select(*keep, found.alias("_found")), self.terms, "_found")
         return self.score_features(rows, keep)
 
-    def _dot(self, rows: DataFrame, coef: str) -> DataFrame:
-        """Adds ``_s_<coef>``, each row's features times the model's column ``coef``."""
-        values = [r[coef] for r in self.terms.select("index", coef).orderBy("index").collect()]
-        weighted = ElementwiseProduct(scalingVec=DenseVector(values), inputCol="features", outputCol="_weighted").transform(rows)
-        total = F.aggregate(F.unwrap_udt("_weighted")["values"], F.lit(0.0), lambda a, x: a + x)
-        return weighted.withColumn(f"_s_{coef}", total).drop("_weighted")
-
     def score_features(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """``score`` for rows whose ``features`` over this model's vocabulary are at hand."""
-        sums = rows.select(*keep, "features")
-        for coef in self.coef_cols:
-            sums = self._dot(sums, coef)
+        found = self.terms.select("index", *self.coef_cols).orderBy("index").collect()
+        coefs = {f"_s_{c}": np.array([r[c] for r in found], float) for c in self.coef_cols}
+
+        @F.arrow_udf(", ".join(f"{name} DOUBLE" for name in coefs))
+        def sums_of(features: pa.Array) -> pa.Array:
+            index, value = (features.field(c) for c in ("indices", "values"))
+            row = np.repeat(np.arange(len(features)), index.value_lengths().to_numpy())
+            at, weight = index.flatten().to_numpy(), value.flatten().to_numpy()
+            totals = [pa.array(np.bincount(row, weight * coef[at], len(features)), pa.float64()) for coef in coefs.values()]
+            return pa.StructArray.from_arrays(totals, list(coefs))
+
+        sums = rows.select(*keep, sums_of("features").alias("_sums")).select(*keep, "_sums.*")
         if self.kind == "naive_bayes":
             margin = (F.col("_s_log_pos") + F.lit(self.log_prior_pos)) - (F.col("_s_log_neg") + F.lit(self.log_prior_neg))
         else:

@@ -149,6 +149,17 @@ def test_folds_share_one_count_of_the_terms(spark):
         assert weights(tfidf.weigh_counts(counted, aligned[fold]), aligned[fold]) == weights(tfidf.with_features(docs, alone), alone)
 
 
+def test_texts_are_scored_in_one_step(spark, train_docs):
+    """Terms, features and score of a text come from one pass through Python, and no row is moved."""
+    from revlens.operators.classify import TextClassifier
+    vocab = fit_vocabulary(train_docs, 100)
+    model = TextClassifier("logistic_regression", vocab.selectExpr("term", "index", "idf", "1D AS coef"))
+    scored = model.score(spark.createDataFrame([(1, "A good phone, good!"), (2, None)], "id BIGINT, text STRING"), ["id"])
+    plan = scored._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
+    assert {r["id"]: r["p_positive"] > 0.5 for r in scored.collect()} == {1: True, 2: False}
+
+
 def test_terms_are_counted_before_they_are_shuffled(spark):
     docs = spark.createDataFrame([(["a", "b", "a"],)] * 500 + [([],), (None,)], "terms ARRAY<STRING>").coalesce(1)
     assert tfidf._partial_counts(docs, "terms", tfidf.F.lit(0)).count() == 2
