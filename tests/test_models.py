@@ -269,3 +269,17 @@ def test_tabular_pipeline_round_trip(spark, scratch):
     assert a == b
     unseen = spark.createDataFrame([(999, None, 2.0, "new", 0.0)], df.schema)
     assert again.transform(unseen).count() == 1
+
+
+def test_tfidf_settings_share_one_count_of_the_terms(spark, sf0001, monkeypatch):
+    """Each setting scores as if it were fitted alone."""
+    from revlens.operators import tfidf
+    from revlens.plans import model_jobs
+    calls = []
+    monkeypatch.setattr(model_jobs, "with_counts", lambda *a: calls.append(a) or tfidf.with_counts(*a))
+    monkeypatch.setattr(model_jobs, "TFIDF_SETTINGS", ((300, 2), (200, 3)))
+    found = model_jobs.compare_tfidf_settings(spark, sf0001).collect()
+    assert len(calls) == 1
+    for r in found:
+        _, alone = model_jobs.fit_and_test(model_jobs.review_corpus(spark, sf0001, r["max_n"]), r["max_features"])
+        assert (r["accuracy"], r["f1"]) == (alone["accuracy"], alone["f1"])
